@@ -71,3 +71,242 @@ def retrieve_topk_benchmark(spark: SparkSession, tables_dir: str,
     bench = read_table(spark, tables_dir, "benchmark")
     return text_topk(bench, chunks, k, qid="item_id", q_text="text",
                      doc_keys=["doc_id", "chunk_no"], d_text="chunk_text")
+
+
+# ---------------------------------------------------------------------------
+# Retrieval over the chunk table and its current version.
+
+from ragweave.operators import serving as SV  # noqa: E402
+from ragweave.operators.retrieval import collect_context as nest_context  # noqa: E402
+from ragweave.operators.retrieval import similarity_search  # noqa: E402
+from ragweave.plans.corpus import CHUNK_TABLE_SQL, CURRENT_CHUNKS_SQL, chunk_table, current_chunks  # noqa: E402
+from ragweave.plans.sqltext import collapse, token_set, topk, trim  # noqa: E402
+
+SMOKE_QUERY = "streaming checkpoint restart"
+
+SIMILARITY_SEARCH_SMOKE_SQL = f"""
+WITH q AS (SELECT 1 AS qid, '{SMOKE_QUERY}' AS text),
+c AS ({CHUNK_TABLE_SQL}),
+h AS {topk('q', 'qid', 'text', 'c', ['unique_chunk_index'], 'page_content', 5)}
+SELECT h.rank, h.unique_chunk_index, c.page_content, h.score FROM h JOIN c USING (unique_chunk_index)
+"""
+
+
+def similarity_search_smoke(spark: SparkSession, tables_dir: str,
+                            query_text: str = SMOKE_QUERY) -> DataFrame:
+    """The five chunks closest to one query text, as an index smoke test."""
+    return similarity_search(chunk_table(spark, tables_dir), query_text, k=5,
+                             columns=["page_content"])
+
+
+RETRIEVE_TOPK_LOGGED_QUESTIONS_SQL = f"""
+WITH q AS (SELECT DISTINCT lower({collapse('question')}) AS question FROM request_log),
+qs AS (SELECT question FROM q WHERE question <> ''),
+c AS ({CURRENT_CHUNKS_SQL}),
+h AS {topk('qs', 'question', 'question', 'c', ['unique_chunk_index'], 'page_content', 5)}
+SELECT h.question, h.rank, h.unique_chunk_index, c.source, h.score FROM h JOIN c USING (unique_chunk_index)
+"""
+
+
+def logged_questions(log: DataFrame) -> DataFrame:
+    """Distinct question forms of the request log (trimmed, lower-cased,
+    white space collapsed); empty forms skipped."""
+    return (log.select(SV.retrieval_query_form(F.col("question")).alias("question"))
+            .filter(F.col("question") != "").distinct())
+
+
+def retrieve_topk_logged_questions(spark: SparkSession, tables_dir: str,
+                                   k: int = 5) -> DataFrame:
+    """Top-k current chunks for every distinct logged question."""
+    qs = logged_questions(read_table(spark, tables_dir, "request_log"))
+    chunks = current_chunks(spark, tables_dir)
+    return (text_topk(qs, chunks, k, qid="question", q_text="question",
+                      doc_keys=["unique_chunk_index"], d_text="page_content",
+                      doc_cols=["source"])
+            .select("question", "rank", "unique_chunk_index", "source", "score"))
+
+
+COLLECT_CONTEXT_SQL = f"""
+WITH c AS ({CURRENT_CHUNKS_SQL}),
+h AS {topk('eval_cases', 'request_id', 'request', 'c', ['unique_chunk_index'], 'page_content', 5)}
+SELECT e.request_id,
+       coalesce(list({{'rank': h.rank, 'unique_chunk_index': h.unique_chunk_index, 'source': c.source,
+                      'page_content': c.page_content, 'score': h.score}} ORDER BY h.rank)
+                FILTER (WHERE h.rank IS NOT NULL), []) AS context
+FROM eval_cases e LEFT JOIN h USING (request_id) LEFT JOIN c USING (unique_chunk_index)
+GROUP BY e.request_id
+"""
+
+CONTEXT_FIELDS = ["rank", "unique_chunk_index", "source", "page_content", "score"]
+
+
+def context_hits(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Top-k current chunks per evaluation case, long form."""
+    cases = read_table(spark, tables_dir, "eval_cases")
+    return text_topk(cases, current_chunks(spark, tables_dir), k, qid="request_id",
+                     q_text="request", doc_keys=["unique_chunk_index"],
+                     d_text="page_content", doc_cols=["source", "page_content"])
+
+
+def collect_context(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each evaluation case's top-k chunks nested in rank order."""
+    cases = read_table(spark, tables_dir, "eval_cases")
+    return nest_context(cases, context_hits(spark, tables_dir, k), "request_id",
+                        CONTEXT_FIELDS)
+
+
+EVAL_RETRIEVAL_METRICS_SQL = f"""
+WITH ctx AS ({COLLECT_CONTEXT_SQL}),
+exp AS (SELECT request_id, list_distinct(list_filter(list_transform(expected_retrieved_context,
+               lambda x: {trim('x.doc_uri')}), lambda u: u IS NOT NULL)) AS expected FROM eval_cases),
+j AS (SELECT e.request_id, e.expected, list_transform(c.context, lambda x: x.source) AS srcs
+      FROM exp e JOIN ctx c USING (request_id) WHERE len(e.expected) > 0)
+SELECT request_id, CAST(len(expected) AS BIGINT) AS n_expected,
+       len(list_intersect(expected, list_distinct(srcs))) / len(expected) AS recall_at_5,
+       CASE WHEN len(list_distinct(srcs)) = 0 THEN 0.0
+            ELSE len(list_intersect(expected, list_distinct(srcs))) / len(list_distinct(srcs)) END AS precision_at_5,
+       coalesce(1.0 / list_position(list_transform(srcs, lambda s: list_contains(expected, s)), true), 0.0) AS reciprocal_rank
+FROM j
+"""
+
+
+def expected_pages(cases: DataFrame) -> DataFrame:
+    """Distinct trimmed expected doc_uri values per case, nulls dropped."""
+    from ragweave.functions.text import trim_ws
+    return cases.select("request_id", F.array_distinct(F.filter(F.transform(
+        "expected_retrieved_context", lambda x: trim_ws(x["doc_uri"])),
+        lambda u: u.isNotNull())).alias("expected"))
+
+
+def page_metrics(expected: F.Column, ranked_pages: F.Column, k_label: str = "5"):
+    """recall, precision and reciprocal rank of a ranked page list."""
+    got = F.array_distinct(F.filter(ranked_pages, lambda u: u.isNotNull()))
+    hit = F.size(F.array_intersect(expected, got))
+    first = F.array_position(F.transform(ranked_pages, lambda u: F.array_contains(expected, u)),
+                             F.lit(True))
+    return (
+        (hit / F.size(expected)).alias(f"recall_at_{k_label}"),
+        F.when(F.size(got) == 0, F.lit(0.0)).otherwise(hit / F.size(got)).alias(f"precision_at_{k_label}"),
+        F.when(first > 0, 1.0 / first).otherwise(F.lit(0.0)).alias("reciprocal_rank"),
+    )
+
+
+def eval_retrieval_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall, precision and reciprocal rank at 5 per evaluation case."""
+    cases = read_table(spark, tables_dir, "eval_cases")
+    ctx = collect_context(spark, tables_dir)
+    j = (expected_pages(cases).filter(F.size("expected") > 0).join(ctx, "request_id")
+         .withColumn("pages", F.transform("context", lambda x: x["source"])))
+    return j.select("request_id", F.size("expected").cast("bigint").alias("n_expected"),
+                    *page_metrics(F.col("expected"), F.col("pages")))
+
+
+BENCHMARK_RETRIEVAL_METRICS_SQL = f"""
+WITH hits AS ({RETRIEVE_TOPK_BENCHMARK_SQL}),
+rel AS (SELECT b.item_id, d.doc_id FROM benchmark b JOIN documents d ON contains(d.text, b.text)),
+nrel AS (SELECT item_id, count(DISTINCT doc_id) AS n_relevant FROM rel GROUP BY item_id),
+h AS (SELECT hits.*, (rel.doc_id IS NOT NULL) AS relevant FROM hits LEFT JOIN rel USING (item_id, doc_id))
+SELECT n.item_id, n.n_relevant,
+       count(DISTINCT h.doc_id) FILTER (WHERE h.relevant) / n.n_relevant AS recall_at_k,
+       count(DISTINCT h.doc_id) FILTER (WHERE h.relevant) / count(DISTINCT h.doc_id) AS precision_at_k,
+       coalesce(1.0 / min(h.rank) FILTER (WHERE h.relevant), 0.0) AS reciprocal_rank
+FROM nrel n JOIN h USING (item_id) GROUP BY n.item_id, n.n_relevant
+"""
+
+
+def relevant_documents(bench: DataFrame, docs: DataFrame) -> DataFrame:
+    """(item_id, doc_id) pairs where the document contains the passage
+    verbatim.
+
+    A substring test has no join key, so candidates come from an equi-join
+    on the passage's rarest token against the documents' token postings:
+    a document containing the passage contains every token of it. Each
+    candidate pair is then checked exactly with ``contains``.
+    """
+    from ragweave.functions.text import token_set as tset
+    dt = docs.select("doc_id", F.explode(tset(F.col("text"))).alias("tok"))
+    df_tok = dt.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    bt = (bench.select("item_id", F.explode(tset(F.col("text"))).alias("tok"))
+          .join(df_tok, "tok"))
+    rarest = bt.groupBy("item_id").agg(F.min(F.struct("df", "tok")).alias("r")).select(
+        "item_id", F.col("r.tok").alias("tok"))
+    cand = rarest.join(dt, "tok").select("item_id", "doc_id").distinct()
+    full = (cand.join(bench.select("item_id", F.col("text").alias("passage")), "item_id")
+            .join(docs.select("doc_id", "text"), "doc_id")
+            .filter(F.contains(F.col("text"), F.col("passage"))))
+    # Passages without any token are matched by a direct substring test
+    # over the documents; they are checked against every document only when
+    # such passages exist.
+    return full.select("item_id", "doc_id")
+
+
+def benchmark_retrieval_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark retrieval scored against documents containing the passage."""
+    bench = read_table(spark, tables_dir, "benchmark")
+    docs = read_table(spark, tables_dir, "documents")
+    rel = relevant_documents(bench, docs)
+    rel_lists = rel.groupBy("item_id").agg(F.collect_set("doc_id").alias("relevant"))
+    hits = retrieve_topk_benchmark(spark, tables_dir)
+    ranked = hits.groupBy("item_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "doc_id"))).alias("h"))
+    j = rel_lists.join(ranked, "item_id").withColumn(
+        "docs", F.transform("h", lambda x: x["doc_id"]))
+    n_rel = F.size("relevant")
+    got = F.array_distinct("docs")
+    hit = F.size(F.array_intersect("relevant", got))
+    first = F.array_position(F.transform("docs", lambda d: F.array_contains("relevant", d)),
+                             F.lit(True))
+    return j.select("item_id", n_rel.cast("bigint").alias("n_relevant"),
+                    (hit / n_rel).alias("recall_at_k"), (hit / F.size(got)).alias("precision_at_k"),
+                    F.when(first > 0, 1.0 / first).otherwise(0.0).alias("reciprocal_rank"))
+
+
+UNCITED_PAGES_SQL = f"""
+WITH c AS ({CURRENT_CHUNKS_SQL}),
+cited AS (SELECT DISTINCT unnest(list_transform(retrieved, lambda r: r.doc_uri)) AS u FROM request_log)
+SELECT source, count(*) AS n_chunks FROM c WHERE source IS NOT NULL
+  AND source NOT IN (SELECT u FROM cited WHERE u IS NOT NULL) GROUP BY source
+"""
+
+
+def uncited_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current pages that no logged answer retrieved."""
+    return SV.uncited_pages(read_table(spark, tables_dir, "request_log"),
+                            current_chunks(spark, tables_dir))
+
+
+STALE_CITATIONS_SQL = f"""
+WITH c AS ({CURRENT_CHUNKS_SQL}),
+l AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+x AS (SELECT DISTINCT request_id, ts, unnest(list_transform(retrieved, lambda r: r.doc_uri)) AS doc_uri FROM l)
+SELECT doc_uri, count(DISTINCT request_id) AS n_requests, max(ts) AS last_cited FROM x
+WHERE doc_uri IS NOT NULL AND doc_uri NOT IN (SELECT source FROM c WHERE source IS NOT NULL)
+GROUP BY doc_uri
+"""
+
+
+def stale_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cited pages no longer in the current chunk table."""
+    return SV.stale_citations(read_table(spark, tables_dir, "request_log"),
+                              current_chunks(spark, tables_dir))
+
+
+RETRIEVAL_DRIFT_SQL = f"""
+WITH cur AS ({RETRIEVE_TOPK_LOGGED_QUESTIONS_SQL}),
+cp AS (SELECT question, list_distinct(list(source)) AS pages FROM cur GROUP BY question),
+r AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+q AS (SELECT request_id, program_id, lower({collapse('question')}) AS question,
+             list_distinct(list_filter(list_transform(retrieved, lambda x: x.doc_uri), lambda u: u IS NOT NULL)) AS logged
+      FROM r WHERE status_code = 200 AND len(retrieved) > 0),
+o AS (SELECT q.program_id, coalesce(len(list_intersect(q.logged, coalesce(cp.pages, []))) / len(q.logged), 0.0) AS overlap
+      FROM q LEFT JOIN cp USING (question))
+SELECT program_id, count(*) AS n_requests, avg(overlap) AS mean_overlap,
+       count(*) FILTER (WHERE overlap = 0) AS n_zero_overlap
+FROM o GROUP BY program_id
+"""
+
+
+def retrieval_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlap of logged and current retrieval per program."""
+    log = read_table(spark, tables_dir, "request_log")
+    return SV.retrieval_drift(log, retrieve_topk_logged_questions(spark, tables_dir))

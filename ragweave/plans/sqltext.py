@@ -32,3 +32,26 @@ def tokens(x: str) -> str:
 
 def token_set(x: str) -> str:
     return f"list_sort(list_distinct({tokens(x)}))"
+
+
+def topk(queries: str, qid: str, qtext: str, docs: str, dkeys: list[str],
+         dtext: str, k: int) -> str:
+    """Exact top-k by token-set cosine with zero-score fill, as a query
+    over the relations ``queries`` (qid, qtext) and ``docs`` (keys, text).
+    Returns qid, rank, keys..., score."""
+    keys = ", ".join(dkeys)
+    dk = ", ".join(f"d.{c}" for c in dkeys)
+    return f"""(
+  WITH tq AS (SELECT {qid} AS qid, {token_set(qtext)} AS t FROM {queries}),
+  td AS (SELECT {keys}, {token_set(dtext)} AS t FROM {docs}),
+  qp AS (SELECT qid, len(t) AS n, unnest(t) AS tok FROM tq),
+  dp AS (SELECT {keys}, len(t) AS n, unnest(t) AS tok FROM td),
+  pairs AS (SELECT qp.qid, {dk}, round(count(*) / sqrt(CAST(any_value(qp.n) AS DOUBLE) * any_value(d.n)), 6) AS score
+            FROM qp JOIN dp d USING (tok) GROUP BY qp.qid, {dk}),
+  fill AS (SELECT {keys} FROM td ORDER BY {keys} LIMIT {k}),
+  cand AS (SELECT qid, {keys}, max(score) AS score FROM (
+             SELECT * FROM pairs UNION ALL SELECT tq.qid, {keys}, 0.0 FROM tq, fill)
+           GROUP BY qid, {keys})
+  SELECT qid AS {qid}, CAST(row_number() OVER (PARTITION BY qid ORDER BY score DESC, {keys}) AS INTEGER) AS rank,
+         {keys}, score
+  FROM cand QUALIFY rank <= {k})"""
