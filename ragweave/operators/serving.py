@@ -15,7 +15,10 @@ from ragweave.functions.text import collapse_ws, normal_question
 from ragweave.operators.common import (earliest, nearest_rank, one_per_key,
                                        ratio, seconds_between, top_n)
 
-FAILED = F.col("status_code") != 200
+
+def failed():
+    """A request that did not succeed."""
+    return F.col("status_code") != 200
 
 
 def daily_endpoint_usage(log: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def daily_endpoint_usage(log: DataFrame) -> DataFrame:
     base = reqs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.countDistinct("client_id").alias("n_clients"),
-        F.count_if(FAILED).alias("n_errors"),
+        F.count_if(failed()).alias("n_errors"),
         F.count_if(F.col("status_code") == 429).alias("n_rate_limited"),
         F.sum(F.coalesce("prompt_tokens", F.lit(0))
               + F.coalesce("completion_tokens", F.lit(0))).cast("bigint")
@@ -77,7 +80,7 @@ def top_questions(log: DataFrame, k: int = 20) -> DataFrame:
              .groupBy("question_norm").agg(
                  F.count(F.lit(1)).alias("n_requests"),
                  F.countDistinct("client_id").alias("n_clients"),
-                 F.count_if(FAILED).alias("n_failed")))
+                 F.count_if(failed()).alias("n_failed")))
     ranked = top_n(forms, k, [F.col("n_requests").desc(),
                               F.col("question_norm").asc()])
     return ranked.select(F.col("rank").cast("int"), "question_norm",
@@ -103,7 +106,7 @@ def client_traffic_share(log: DataFrame) -> DataFrame:
     """Requests per client, share of all requests and rank by volume."""
     per = (one_per_key(log).groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.count_if(FAILED).alias("n_errors"),
+        F.count_if(failed()).alias("n_errors"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     total = per.select(F.sum("n_requests")).scalar()
     from pyspark.sql import Window
@@ -123,7 +126,7 @@ def token_usage_daily(log: DataFrame) -> DataFrame:
                 .alias("prompt_tokens"),
                 F.sum(F.coalesce("completion_tokens", F.lit(0))).cast("bigint")
                 .alias("completion_tokens"),
-                F.count_if(FAILED).alias("n_failed")))
+                F.count_if(failed()).alias("n_failed")))
 
 
 def error_rate_windows(log: DataFrame, minutes: int = 15,
@@ -132,7 +135,7 @@ def error_rate_windows(log: DataFrame, minutes: int = 15,
     return (one_per_key(log)
             .groupBy(F.window("ts", f"{minutes} minutes").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n_requests"),
-                 F.count_if(FAILED).alias("n_errors"))
+                 F.count_if(failed()).alias("n_errors"))
             .withColumn("error_rate", ratio(F.col("n_errors"), F.col("n_requests")))
             .withColumn("alert", (F.col("error_rate") >= alert_rate)
                         & (F.col("n_requests") >= min_requests)))

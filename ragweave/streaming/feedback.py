@@ -5,16 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ragweave.operators.common import seconds_between
 from ragweave.operators.feedback import FEEDBACK_COLS
-from ragweave.streaming.common import REVIEW_FEEDBACK_SCHEMA, read_batches, run_available, write_batch
+from ragweave.streaming.common import read_batches, run_available, write_batch
 
-ROW = "struct<" + ", ".join(f"{f.name}:{f.dataType.simpleString()}" for f in REVIEW_FEEDBACK_SCHEMA.fields
-                            if f.name in FEEDBACK_COLS) + ">"
-STATE_SCHEMA = StructType.fromDDL(
-    f"request_id string, last {ROW}, n bigint, pos boolean, neg boolean")
+ROW = ("struct<feedback_id:bigint, reviewer_id:bigint, ts:timestamp, rating:string, comment:string, "
+       "corrected_response:string>")
+STATE_SCHEMA = f"request_id string, last {ROW}, n bigint, pos boolean, neg boolean"
 
 
 def feedback_partials(batch: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def upsert_feedback(stream: DataFrame, logged_ids: DataFrame, out: str) -> DataF
     return merge_feedback(read_batches(spark, f"{out}/state", STATE_SCHEMA).drop("batch"))
 
 
-JOIN_SCHEMA = StructType.fromDDL(
+JOIN_SCHEMA = (
     "feedback_id bigint, request_id string, program_id bigint, rating string, delay_s double")
 
 

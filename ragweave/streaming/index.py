@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ragweave.functions.text import content_hash, is_blank
 from ragweave.models import Embedder
@@ -15,7 +14,7 @@ from ragweave.streaming.common import read_batches, run_available, write_batch
 
 WIN = ("struct<version:bigint,is_delete:boolean,arrived_at:timestamp,page_content:string,"
        "source:string,shard:string,chunk_index:bigint>")
-DELTA_SCHEMA = StructType.fromDDL(
+DELTA_SCHEMA = (
     f"unique_chunk_index string, win {WIN}, content_hash string, embedder_id string, "
     "embedding array<float>")
 

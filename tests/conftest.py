@@ -1,9 +1,13 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_dir(name: str) -> str:
     """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, odd)."""
@@ -12,13 +16,13 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[*]")
+    session = (SparkSession.builder.master("local[*]")
                .appName("ragweave-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true"))
-    session = builder.getOrCreate()
+               .config("spark.sql.adaptive.enabled", "true")
+               .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ragweave-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
