@@ -1,32 +1,45 @@
 """Similarity joins and top-k retrieval.
 
 Set cosine, ``|A ∩ B| / sqrt(|A| |B|)`` over sets of tokens or hashed
-features, is computed as an inverted-index join: both sides are exploded to
-``(id, feature)`` postings, joined on the feature and counted per pair.
-Pairs that share no feature are never formed, so nothing is ever joined
-all-against-all. Features held by very many documents (stop words) are
-salted over several join keys so no single task receives a whole posting
-list. Top-k per query uses ``row_number() <= k``, which Spark plans as a
-partial ``WindowGroupLimit`` before the shuffle, so at most k rows per
-query and partition cross the network.
-
-Queries whose best matches are fewer than k are topped up with the
-smallest-keyed documents at score 0. Those candidates are the k smallest
-keys of the whole document table (a scalar subquery over a top-k of
-bounded size), which always contain the zero-score rows a query needs.
+features, ranks every document for every query, zero scores included, so
+an exact top-k has to look at every (query, document) pair. Materialising
+those pairs as join rows (one row per shared feature) costs far more than
+scoring them: on a corpus with a small working vocabulary nearly every
+pair shares a few common words.
+
+The join is therefore blocked. Queries are hashed into blocks of at most
+``block_queries`` rows and documents into blocks of at most ``block_docs``
+rows; each (query block, document block) pair is one cogroup task, so no
+task ever holds more than one block of each side whatever the key
+distribution. Inside a task the documents form an in-memory inverted
+index (NumPy arrays), shared-feature counts for a slice of queries are
+accumulated in one vectorised pass, and only the k best documents per
+query leave the task. The final top-k per query merges at most
+``k * #document blocks`` rows and is planned as a partial
+``WindowGroupLimit`` before its shuffle.
+
+Scores are rounded half-up to 6 decimals the way Spark's ``round`` does,
+and ties go to the smaller document key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ragweave.functions.text import token_set
 
-# A feature held by more documents than this is split over several join keys.
-HOT_POSTINGS = 20_000
+# Rows per block on each side of a scoring task.
+BLOCK_DOCS = 4096
+BLOCK_QUERIES = 1024
+# Queries whose counts are accumulated at once inside a task.
+_SLICE = 128
 
 
 def set_cosine(common: Column, n_a: Column, n_b: Column) -> Column:
@@ -37,59 +50,128 @@ def set_cosine(common: Column, n_a: Column, n_b: Column) -> Column:
                   ).otherwise(F.lit(0.0))
 
 
-def _postings(df: DataFrame, keys: Sequence[str], feats: str, n_name: str):
-    return df.select(*keys, F.size(feats).alias(n_name),
-                     F.explode(feats).alias("_f"))
+def round6_units(x: np.ndarray) -> np.ndarray:
+    """``x`` (non-negative) rounded half-up to 6 decimals, in millionths.
+
+    Spark rounds the shortest decimal form of a double, so values whose
+    binary product with 10^6 lands next to a half are decided on that
+    decimal form; all others round in one vectorised step.
+    """
+    y = x * 1e6
+    units = np.floor(y + 0.5)
+    near = np.abs(y - np.floor(y) - 0.5) < 1e-6
+    if near.any():
+        units[near] = [float(Decimal(repr(float(v))).quantize(
+            Decimal("0.000001"), rounding=ROUND_HALF_UP) * 1000000) for v in x[near]]
+    return units.astype(np.int64)
+
+
+def _lengths(arrays: pd.Series) -> np.ndarray:
+    return np.fromiter((0 if a is None else len(a) for a in arrays), dtype=np.int64,
+                       count=len(arrays))
+
+
+def _concat(arrays: pd.Series) -> np.ndarray:
+    parts = [np.asarray(a) for a in arrays if a is not None and len(a)]
+    return np.concatenate(parts) if parts else np.array([], dtype=object)
+
+
+def _block_scorer(k: int, qid: str, keys: list[str], out_cols: list[str]):
+    """Top-k per query of one (query block, document block) pair."""
+
+    def run(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
+        if qp.empty or dp.empty:
+            empty = {qid: qp[qid].to_numpy()[:0], "score": np.zeros(0)}
+            empty.update({c: dp[c].to_numpy()[:0] for c in keys})
+            return pd.DataFrame(empty)[out_cols]
+        # Document order within the block is key order, so index breaks ties.
+        dp = dp.sort_values(keys, kind="stable").reset_index(drop=True)
+        nd = len(dp)
+        d_len = _lengths(dp["_f"])
+        d_feat = _concat(dp["_f"])
+        vocab, d_fid = np.unique(d_feat, return_inverse=True)
+        d_of = np.repeat(np.arange(nd, dtype=np.int64), d_len)
+        order = np.argsort(d_fid, kind="stable")
+        docs_by_feat = d_of[order]
+        df_count = np.bincount(d_fid, minlength=len(vocab)).astype(np.int64)
+        starts = np.cumsum(df_count) - df_count
+        tie = (nd - 1 - np.arange(nd, dtype=np.int64))[None, :]
+        kk = min(k, nd)
+        out = []
+        for a in range(0, len(qp), _SLICE):
+            qs = qp.iloc[a:a + _SLICE]
+            nq = len(qs)
+            q_len = _lengths(qs["_f"])
+            q_feat = _concat(qs["_f"])
+            q_of = np.repeat(np.arange(nq, dtype=np.int64), q_len)
+            common = np.zeros(nq * nd, dtype=np.int64)
+            if len(q_feat) and len(vocab):
+                pos = np.searchsorted(vocab, q_feat)
+                pos[pos == len(vocab)] = 0
+                hit = vocab[pos] == q_feat
+                fid, q_hit = pos[hit], q_of[hit]
+                span = df_count[fid]
+                total = int(span.sum())
+                if total:
+                    first = np.repeat(np.cumsum(span) - span, span)
+                    idx = np.arange(total, dtype=np.int64) - first + np.repeat(starts[fid], span)
+                    common = np.bincount(np.repeat(q_hit, span) * nd + docs_by_feat[idx],
+                                         minlength=nq * nd)
+            common = common.reshape(nq, nd).astype(np.float64)
+            denom = np.sqrt(q_len[:, None].astype(np.float64) * d_len[None, :])
+            with np.errstate(divide="ignore", invalid="ignore"):
+                raw = np.where(denom > 0, common / denom, 0.0)
+            units = round6_units(raw.ravel()).reshape(nq, nd)
+            comp = units * nd + tie
+            top = np.argpartition(-comp, kk - 1, axis=1)[:, :kk]
+            top_comp = np.take_along_axis(comp, top, axis=1)
+            top = np.take_along_axis(top, np.argsort(-top_comp, axis=1), axis=1)
+            rows = np.repeat(np.arange(nq), kk)
+            cols = top.ravel()
+            part = {qid: qs[qid].to_numpy()[rows]}
+            for c in keys:
+                part[c] = dp[c].to_numpy()[cols]
+            part["score"] = units[rows, cols] / 1e6
+            out.append(pd.DataFrame(part))
+        return pd.concat(out, ignore_index=True)[out_cols]
+
+    return run
+
+
+def _blocks(df: DataFrame, size: int) -> int:
+    return max(1, -(-df.count() // size))
 
 
 def set_topk(queries: DataFrame, docs: DataFrame, k: int,
              qid: str = "qid", q_feats: str = "features",
              doc_keys: Sequence[str] = ("key",), d_feats: str = "features",
-             hot_postings: int | None = HOT_POSTINGS) -> DataFrame:
+             block_queries: int = BLOCK_QUERIES,
+             block_docs: int = BLOCK_DOCS) -> DataFrame:
     """Exact top-k documents per query by set cosine.
 
-    ``queries``: ``qid`` and a distinct feature array; ``docs``: key columns
-    and a distinct feature array. Returns ``qid, rank, *doc_keys, score`` with
-    ``min(k, #docs)`` rows per query, ordered by score descending, then the
-    document keys ascending.
+    ``queries``: a unique ``qid`` and a distinct feature array; ``docs``:
+    unique key columns and a distinct feature array (null arrays are
+    empty). Returns ``qid, rank, *doc_keys, score`` with ``min(k, #docs)``
+    rows per query, ordered by score descending, then the document keys
+    ascending.
     """
     doc_keys = list(doc_keys)
-    q = _postings(queries, [qid], q_feats, "_nq")
-    d = _postings(docs, doc_keys, d_feats, "_nd")
-    join_keys = ["_f"]
-    if hot_postings:
-        hot = (d.groupBy("_f").agg(F.count(F.lit(1)).alias("_df"))
-               .filter(F.col("_df") > hot_postings)
-               .select("_f", F.ceil(F.col("_df") / hot_postings)
-                       .cast("int").alias("_salts")))
-        d = (d.join(hot, "_f", "left")
-             .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                         .otherwise(F.pmod(F.xxhash64(*doc_keys), F.col("_salts"))
-                                    .cast("int")))
-             .drop("_salts"))
-        q = (q.join(hot, "_f", "left")
-             .withColumn("_salt", F.explode(F.sequence(
-                 F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-             .drop("_salts"))
-        join_keys = ["_f", "_salt"]
-    pairs = (q.join(d, join_keys)
-             .groupBy(qid, "_nq", *doc_keys, "_nd")
-             .agg(F.count(F.lit(1)).alias("_common"))
-             .select(qid, *doc_keys,
-                     set_cosine(F.col("_common"), F.col("_nq"), F.col("_nd"))
-                     .alias("score")))
+    n_qb = _blocks(queries, block_queries)
+    n_db = _blocks(docs, block_docs)
+    q = (queries.select(qid, F.col(q_feats).alias("_f"),
+                        F.pmod(F.xxhash64(qid), F.lit(n_qb)).cast("int").alias("_qb"))
+         .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(n_db - 1)))))
+    d = (docs.select(*doc_keys, F.col(d_feats).alias("_f"),
+                     F.pmod(F.xxhash64(*doc_keys), F.lit(n_db)).cast("int").alias("_db"))
+         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
+    out_cols = [qid, *doc_keys, "score"]
+    schema = StructType([queries.schema[qid]]
+                        + [docs.schema[c] for c in doc_keys]
+                        + [StructField("score", DoubleType())])
+    best = (q.groupBy("_qb", "_db").cogroup(d.groupBy("_qb", "_db"))
+            .applyInPandas(_block_scorer(k, qid, doc_keys, out_cols), schema))
     order = [F.col("score").desc()] + [F.col(c).asc() for c in doc_keys]
-    best = (pairs.withColumn("_r", F.row_number().over(
-                Window.partitionBy(qid).orderBy(*order)))
-            .filter(F.col("_r") <= k).drop("_r"))
-    smallest = (docs.select(*doc_keys).orderBy(*doc_keys).limit(k)
-                .select(F.collect_list(F.struct(*doc_keys)).alias("_fill")))
-    fill = (queries.select(qid, F.explode(smallest.scalar()).alias("_d"))
-            .select(qid, *[F.col(f"_d.{c}").alias(c) for c in doc_keys],
-                    F.lit(0.0).alias("score")))
-    merged = (best.unionByName(fill).groupBy(qid, *doc_keys)
-              .agg(F.max("score").alias("score")))
-    return (merged.withColumn("rank", F.row_number().over(
+    return (best.withColumn("rank", F.row_number().over(
                 Window.partitionBy(qid).orderBy(*order)))
             .filter(F.col("rank") <= k)
             .select(qid, "rank", *doc_keys, "score"))

@@ -101,3 +101,33 @@ def test_parse_flags_missing_field(spark):
     assert got[1] == ("yes", None)
     assert got[2][0] is None and "missing" in got[2][1]
     assert got[3] == (None, "boom")
+
+
+def _brute_topk(qs, docs, k):
+    out = {}
+    for qid, qf in qs:
+        a = set(qf or [])
+        scored = []
+        for key, df in docs:
+            b = set(df or [])
+            s = round(len(a & b) / (len(a) * len(b)) ** 0.5, 6) if a and b else 0.0
+            scored.append((-s, key))
+        out[qid] = [(key, -s) for s, key in sorted(scored)[:k]]
+    return out
+
+
+def test_blocked_topk_equals_brute_force_over_many_blocks(spark):
+    import random
+    rnd = random.Random(5)
+    words = ["w%d" % i for i in range(12)]
+    docs = [("d%03d" % i, rnd.sample(words, rnd.randint(0, 6))) for i in range(60)]
+    docs += [("e000", None), ("e001", ["w1"]), ("e002", ["w1"])]  # empty and tied documents
+    qs = [(i, rnd.sample(words, rnd.randint(0, 4))) for i in range(25)] + [(99, None)]
+    dq = spark.createDataFrame(qs, "qid int, features array<string>")
+    dd = spark.createDataFrame(docs, "key string, features array<string>")
+    want = _brute_topk(qs, docs, 4)
+    for bq, bd in [(3, 7), (1, 64), (1000, 1)]:
+        got = {}
+        for r in R.set_topk(dq, dd, 4, block_queries=bq, block_docs=bd).orderBy("qid", "rank").collect():
+            got.setdefault(r.qid, []).append((r.key, r.score))
+        assert got == want, (bq, bd)
