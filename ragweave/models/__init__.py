@@ -6,10 +6,21 @@ models plug in through :class:`BatchGenerator` (an Arrow-batched Python
 function run with ``mapInPandas``) or an embedder's ``embed`` column.
 """
 
-from ragweave.models.embedders import Embedder, HashingEmbedder  # noqa: F401
-from ragweave.models.generators import (  # noqa: F401
+from ragweave.models.embedders import Embedder, HashingEmbedder
+from ragweave.models.generators import (
     BatchGenerator,
     ExtractiveGenerator,
     Generator,
 )
-from ragweave.models.judges import Judge, LMJudge, TokenF1Judge  # noqa: F401
+from ragweave.models.judges import Judge, LMJudge, TokenF1Judge
+
+__all__ = [
+    "Embedder",
+    "HashingEmbedder",
+    "BatchGenerator",
+    "ExtractiveGenerator",
+    "Generator",
+    "Judge",
+    "LMJudge",
+    "TokenF1Judge",
+]

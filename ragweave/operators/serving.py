@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ragweave.functions.text import collapse_ws, normal_question
+from ragweave.functions.text import collapse_ws, normal_question, token_set
 from ragweave.operators.common import (earliest, nearest_rank, one_per_key,
                                        ratio, seconds_between, top_n)
 
@@ -229,3 +229,31 @@ def retrieval_drift(log: DataFrame, current_hits: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("n_requests"),
                 F.avg("overlap").alias("mean_overlap"),
                 F.count_if(F.col("overlap") == 0).alias("n_zero_overlap")))
+
+
+def answer_grounding(log: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Share of each answered request's distinct response tokens that occur
+    in the current chunks of the pages it cited.
+
+    The response tokens of a request meet the cited pages' tokens in a semi
+    join on (page, token); a page cited by very many requests spreads over
+    its tokens, and adaptive execution splits any (page, token) key that
+    still holds too many rows. Requests whose pages are all gone score 0.
+    """
+    answered = (one_per_key(log)
+                .filter((F.col("status_code") == 200) & F.col("response").isNotNull())
+                .select("request_id", "program_id", token_set(F.col("response")).alias("_t")))
+    pages = (citations(log).filter(F.col("doc_uri").isNotNull())
+             .select("request_id", "doc_uri"))
+    page_tokens = (chunks.select(F.col("source").alias("doc_uri"),
+                                 F.explode(token_set(F.col("page_content"))).alias("token"))
+                   .filter(F.col("doc_uri").isNotNull()).distinct())
+    grounded = (answered.select("request_id", F.explode("_t").alias("token"))
+                .join(pages, "request_id")
+                .join(page_tokens, ["doc_uri", "token"], "left_semi")
+                .select("request_id", "token").distinct()
+                .groupBy("request_id").agg(F.count(F.lit(1)).alias("n_grounded")))
+    return (answered.join(grounded, "request_id", "left")
+            .select("request_id", "program_id", F.size("_t").alias("n_tokens"),
+                    F.coalesce("n_grounded", F.lit(0)).alias("n_grounded"))
+            .withColumn("grounded_share", ratio(F.col("n_grounded"), F.col("n_tokens"))))

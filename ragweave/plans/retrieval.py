@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragweave.functions.text import normal_question
+from ragweave.operators import serving as SV
 from ragweave.operators.corpus import chunk_documents
-from ragweave.operators.retrieval import text_topk
+from ragweave.operators.retrieval import collect_context as nest_context
+from ragweave.operators.retrieval import similarity_search, text_topk
+from ragweave.plans.corpus import CHUNK_TABLE_SQL, CURRENT_CHUNKS_SQL, chunk_table, current_chunks
+from ragweave.plans.sqltext import collapse, token_set, topk, trim
 from ragweave.session import read_table
 
 # Cutting documents into 1000-character chunks overlapping by 200.
@@ -76,12 +80,6 @@ def retrieve_topk_benchmark(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------------------
 # Retrieval over the chunk table and its current version.
 
-from ragweave.operators import serving as SV  # noqa: E402
-from ragweave.operators.retrieval import collect_context as nest_context  # noqa: E402
-from ragweave.operators.retrieval import similarity_search  # noqa: E402
-from ragweave.plans.corpus import CHUNK_TABLE_SQL, CURRENT_CHUNKS_SQL, chunk_table, current_chunks  # noqa: E402
-from ragweave.plans.sqltext import collapse, token_set, topk, trim  # noqa: E402
-
 SMOKE_QUERY = "streaming checkpoint restart"
 
 SIMILARITY_SEARCH_SMOKE_SQL = f"""
@@ -310,3 +308,29 @@ def retrieval_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlap of logged and current retrieval per program."""
     log = read_table(spark, tables_dir, "request_log")
     return SV.retrieval_drift(log, retrieve_topk_logged_questions(spark, tables_dir))
+
+
+ANSWER_GROUNDING_SQL = f"""
+WITH c AS ({CURRENT_CHUNKS_SQL}),
+l AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+a AS (SELECT request_id, program_id, {token_set('response')} AS t FROM l
+      WHERE status_code = 200 AND response IS NOT NULL),
+p AS (SELECT DISTINCT request_id, unnest(list_transform(retrieved, lambda r: r.doc_uri)) AS doc_uri FROM l),
+pt AS (SELECT DISTINCT source AS doc_uri, unnest({token_set('page_content')}) AS token FROM c
+       WHERE source IS NOT NULL),
+rt AS (SELECT request_id, unnest(t) AS token FROM a),
+g AS (SELECT rt.request_id, count(DISTINCT rt.token) AS n FROM rt
+      JOIN p ON p.request_id = rt.request_id
+      JOIN pt ON pt.doc_uri = p.doc_uri AND pt.token = rt.token
+      GROUP BY rt.request_id)
+SELECT a.request_id, a.program_id, len(a.t) AS n_tokens, coalesce(g.n, 0) AS n_grounded,
+       CASE WHEN len(a.t) = 0 THEN NULL ELSE coalesce(g.n, 0) / len(a.t) END AS grounded_share
+FROM a LEFT JOIN g USING (request_id)
+"""
+
+
+def answer_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each logged answer is supported by the pages it cited:
+    distinct response tokens found in those pages' current chunks."""
+    return SV.answer_grounding(read_table(spark, tables_dir, "request_log"),
+                               current_chunks(spark, tables_dir))

@@ -131,3 +131,12 @@ def test_blocked_topk_equals_brute_force_over_many_blocks(spark):
         for r in R.set_topk(dq, dd, 4, block_queries=bq, block_docs=bd).orderBy("qid", "rank").collect():
             got.setdefault(r.qid, []).append((r.key, r.score))
         assert got == want, (bq, bd)
+
+
+def test_ann_recall_is_complete_when_every_cell_is_probed(spark):
+    from ragweave.plans import vectors as PV
+    rows = PV.ann_recall_at_k(spark, data_dir("sf0.001"), n_cells=4, probes=(1, 4)).collect()
+    by = {r.n_probe: r for r in rows}
+    assert by[4].recall_at_k == 1.0 and by[4].share_exact == 1.0
+    assert 0.0 < by[1].recall_at_k <= 1.0
+    assert by[1].n_vectors == by[4].n_vectors > 0
