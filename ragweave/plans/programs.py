@@ -20,6 +20,24 @@ def program_demos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.program_demos(read_table(spark, tables_dir, "programs"))
 
 
+PROGRAM_LINEAGE_SQL = """
+WITH RECURSIVE w(program_id, cur, par, depth, path) AS (
+  SELECT program_id, program_id, parent_id, 0, [program_id] FROM programs
+  UNION ALL
+  SELECT w.program_id, p.program_id, p.parent_id, w.depth + 1, list_append(w.path, p.program_id)
+  FROM w JOIN programs p ON p.program_id = w.par
+  WHERE NOT list_contains(w.path, p.program_id)
+),
+l AS (SELECT *, CASE WHEN par IS NULL THEN cur END AS root_id FROM w
+      QUALIFY depth = max(depth) OVER (PARTITION BY program_id))
+SELECT l.program_id, l.root_id, CAST(l.depth AS INTEGER) AS depth,
+       CAST(len(s.demos) AS INTEGER) AS n_demos,
+       CASE WHEN l.root_id IS NOT NULL THEN s.instructions = r.instructions END AS same_instructions
+FROM l JOIN programs s ON s.program_id = l.program_id
+LEFT JOIN programs r ON r.program_id = l.root_id
+"""
+
+
 def program_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root baseline, depth and demo count of every program."""
     return P.program_lineage(read_table(spark, tables_dir, "programs"))
