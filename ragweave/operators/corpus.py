@@ -75,21 +75,29 @@ def build_chunk_table(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     The lines are hash-partitioned on the key once; the pair count, the
     per-key decision and the join back all reuse that partitioning.
     """
-    lines = (records.dropDuplicates()
-             .withColumn(KEY, chunk_key())
-             .withColumn("_blank", is_blank(F.col("page_content"))))
-    valid = lines.filter(~F.col("_blank")).repartition(KEY)
+    def keyed_lines(df: DataFrame) -> DataFrame:
+        return (df.dropDuplicates()
+                .withColumn(KEY, chunk_key())
+                .withColumn("_blank", is_blank(F.col("page_content"))))
+
+    # The table depends only on the non-metadata columns, so it is built from
+    # that projection (the scan skips metadata); the quarantine keeps whole
+    # lines.
+    core = [c for c in records.columns if c != "metadata"]
+    valid = keyed_lines(records.select(*core)).filter(~F.col("_blank")).repartition(KEY)
     per_key = (valid.select(KEY, "source", "page_content").distinct()
                .groupBy(KEY).agg(F.count(F.lit(1)).alias("_n_pairs")))
-    classified = valid.join(per_key, KEY, "left")
-    table = (classified.filter(F.col("_n_pairs") == 1)
+    table = (valid.join(per_key, KEY, "left")
+             .filter(F.col("_n_pairs") == 1)
              .select(KEY, "shard", "chunk_index", "source", "page_content")
              .dropDuplicates([KEY]))
+    lines = keyed_lines(records)
     line_cols = [c for c in records.columns]
     quarantine = (
         lines.filter(F.col("_blank")).select(*line_cols, KEY,
                                              F.lit("blank_text").alias("reason"))
-        .unionByName(classified.filter(F.col("_n_pairs") > 1)
+        .unionByName(lines.filter(~F.col("_blank")).join(per_key, KEY)
+                     .filter(F.col("_n_pairs") > 1)
                      .select(*line_cols, KEY,
                              F.lit("key_conflict").alias("reason")))
     )

@@ -76,13 +76,13 @@ def _concat(arrays: pd.Series) -> np.ndarray:
     return np.concatenate(parts) if parts else np.array([], dtype=object)
 
 
-def _block_scorer(k: int, qid: str, keys: list[str], out_cols: list[str]):
+def _block_scorer(k: int, qid: str, keys: list[str], carry: list[str], out_cols: list[str]):
     """Top-k per query of one (query block, document block) pair."""
 
     def run(qp: pd.DataFrame, dp: pd.DataFrame) -> pd.DataFrame:
         if qp.empty or dp.empty:
             empty = {qid: qp[qid].to_numpy()[:0], "score": np.zeros(0)}
-            empty.update({c: dp[c].to_numpy()[:0] for c in keys})
+            empty.update({c: dp[c].to_numpy()[:0] for c in keys + carry})
             return pd.DataFrame(empty)[out_cols]
         # Document order within the block is key order, so index breaks ties.
         dp = dp.sort_values(keys, kind="stable").reset_index(drop=True)
@@ -129,7 +129,7 @@ def _block_scorer(k: int, qid: str, keys: list[str], out_cols: list[str]):
             rows = np.repeat(np.arange(nq), kk)
             cols = top.ravel()
             part = {qid: qs[qid].to_numpy()[rows]}
-            for c in keys:
+            for c in keys + carry:
                 part[c] = dp[c].to_numpy()[cols]
             part["score"] = units[rows, cols] / 1e6
             out.append(pd.DataFrame(part))
@@ -146,35 +146,38 @@ def set_topk(queries: DataFrame, docs: DataFrame, k: int,
              qid: str = "qid", q_feats: str = "features",
              doc_keys: Sequence[str] = ("key",), d_feats: str = "features",
              block_queries: int = BLOCK_QUERIES,
-             block_docs: int = BLOCK_DOCS) -> DataFrame:
+             block_docs: int = BLOCK_DOCS, carry: Sequence[str] = ()) -> DataFrame:
     """Exact top-k documents per query by set cosine.
 
     ``queries``: a unique ``qid`` and a distinct feature array; ``docs``:
     unique key columns and a distinct feature array (null arrays are
-    empty). Returns ``qid, rank, *doc_keys, score`` with ``min(k, #docs)``
-    rows per query, ordered by score descending, then the document keys
-    ascending.
+    empty). Returns ``qid, rank, *doc_keys, score, *carry`` with
+    ``min(k, #docs)`` rows per query, ordered by score descending, then the
+    document keys ascending; ``carry`` are document columns passed through
+    to the hits.
     """
     doc_keys = list(doc_keys)
+    carry = [c for c in carry if c not in doc_keys]
     n_qb = _blocks(queries, block_queries)
     n_db = _blocks(docs, block_docs)
     q = (queries.select(qid, F.col(q_feats).alias("_f"),
                         F.pmod(F.xxhash64(qid), F.lit(n_qb)).cast("int").alias("_qb"))
          .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(n_db - 1)))))
-    d = (docs.select(*doc_keys, F.col(d_feats).alias("_f"),
+    d = (docs.select(*doc_keys, *carry, F.col(d_feats).alias("_f"),
                      F.pmod(F.xxhash64(*doc_keys), F.lit(n_db)).cast("int").alias("_db"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    out_cols = [qid, *doc_keys, "score"]
+    out_cols = [qid, *doc_keys, "score", *carry]
     schema = StructType([queries.schema[qid]]
                         + [docs.schema[c] for c in doc_keys]
-                        + [StructField("score", DoubleType())])
+                        + [StructField("score", DoubleType())]
+                        + [docs.schema[c] for c in carry])
     best = (q.groupBy("_qb", "_db").cogroup(d.groupBy("_qb", "_db"))
-            .applyInPandas(_block_scorer(k, qid, doc_keys, out_cols), schema))
+            .applyInPandas(_block_scorer(k, qid, doc_keys, carry, out_cols), schema))
     order = [F.col("score").desc()] + [F.col(c).asc() for c in doc_keys]
     return (best.withColumn("rank", F.row_number().over(
                 Window.partitionBy(qid).orderBy(*order)))
             .filter(F.col("rank") <= k)
-            .select(qid, "rank", *doc_keys, "score"))
+            .select(qid, "rank", *doc_keys, "score", *carry))
 
 
 def text_topk(queries: DataFrame, docs: DataFrame, k: int, qid: str,
@@ -186,11 +189,9 @@ def text_topk(queries: DataFrame, docs: DataFrame, k: int, qid: str,
     the two texts. ``doc_cols`` are document columns carried to the hits.
     """
     qs = queries.select(qid, token_set(F.col(q_text)).alias("features"))
-    ds = docs.select(*doc_keys, token_set(F.col(d_text)).alias("features"))
-    hits = set_topk(qs, ds, k, qid=qid, doc_keys=doc_keys)
-    if doc_cols:
-        hits = hits.join(docs.select(*doc_keys, *doc_cols), list(doc_keys))
-    return hits
+    carry = [c for c in doc_cols if c not in doc_keys]
+    ds = docs.select(*doc_keys, *carry, token_set(F.col(d_text)).alias("features"))
+    return set_topk(qs, ds, k, qid=qid, doc_keys=doc_keys, carry=carry)
 
 
 def similarity_search(chunks: DataFrame, query_text: str, k: int = 5,
