@@ -140,3 +140,23 @@ def test_ann_recall_is_complete_when_every_cell_is_probed(spark):
     assert by[4].recall_at_k == 1.0 and by[4].share_exact == 1.0
     assert 0.0 < by[1].recall_at_k <= 1.0
     assert by[1].n_vectors == by[4].n_vectors > 0
+
+
+def test_bootstrap_keeps_at_most_max_passing_runs_per_set(spark):
+    # Made-up passing runs; the questions and answers are placeholders.
+    runs = spark.createDataFrame([(i, f"q{i}", f"a{i}") for i in range(1, 11)],
+                                 "example_id long, question string, response string")
+    sets = TU.bootstrap_demo_sets(runs, n_sets=4, max_demos=3).collect()
+    by_set = {}
+    for r in sets:
+        by_set.setdefault(r.set_id, []).append(r)
+    assert sorted(by_set) == [1, 2, 3, 4]
+    for rows in by_set.values():
+        assert sorted(r.pos for r in rows) == [0, 1, 2]
+        assert len({r.example_id for r in rows}) == 3
+        assert all(r.question == f"q{r.example_id}" and r.response == f"a{r.example_id}" for r in rows)
+    again = TU.bootstrap_demo_sets(runs.repartition(5), n_sets=4, max_demos=3).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, sets))
+    few = TU.bootstrap_demo_sets(runs.filter("example_id <= 2"), n_sets=2, max_demos=3).collect()
+    assert sorted((r.set_id, r.pos) for r in few) == [(1, 0), (1, 1), (2, 0), (2, 1)]
+    assert TU.bootstrap_demo_sets(runs.filter("example_id < 0"), n_sets=2).count() == 0
