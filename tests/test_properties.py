@@ -160,3 +160,40 @@ def test_bootstrap_keeps_at_most_max_passing_runs_per_set(spark):
     few = TU.bootstrap_demo_sets(runs.filter("example_id <= 2"), n_sets=2, max_demos=3).collect()
     assert sorted((r.set_id, r.pos) for r in few) == [(1, 0), (1, 1), (2, 0), (2, 1)]
     assert TU.bootstrap_demo_sets(runs.filter("example_id < 0"), n_sets=2).count() == 0
+
+
+def _in_order(text, parts):
+    """Each part occurs in ``text`` after the previous one; returns the end."""
+    pos = 0
+    for p in parts:
+        at = text.find(p, pos)
+        assert at >= 0, (p[:60], text[pos:pos + 120])
+        pos = at + len(p)
+    return pos
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_prompts_follow_the_layout_laws(spark, tables):
+    from ragweave.plans import answering as PA
+    from ragweave.plans import retrieval as PR
+    d = data_dir(tables)
+    programs = {r.program_id: r for r in spark.read.parquet(f"{d}/programs.parquet").collect()}
+    cases = {r.request_id: r.request for r in spark.read.parquet(f"{d}/eval_cases.parquet").collect()}
+    top_k = max(p.k for p in programs.values())
+    passages = {}
+    for h in PR.context_hits(spark, d, k=top_k).collect():
+        passages.setdefault(h.request_id, []).append((h.rank, h.page_content))
+    rows = PA.render_prompts(spark, d).collect()
+    assert len(rows) == len({(r.request_id, r.program_id) for r in rows}) == len(cases) * len(programs)
+    for r in rows:
+        p = programs[r.program_id]
+        pre = [(f.prefix if f and f.prefix is not None else dflt)
+               for f, dflt in zip(list(p.fields or []) + [None] * 3, ["Context:", "Question:", "Response:"])]
+        ctx = [t or "" for _, t in sorted(passages.get(r.request_id, []))[:p.k]]
+        assert r.prompt.startswith(p.instructions)
+        parts = []
+        for demo in p.demos or []:
+            parts += [f"{pre[1]} {demo.question or ''}", f"{pre[2]} {demo.response or ''}"]
+        parts += [pre[0], *ctx, f"{pre[1]} {cases[r.request_id] or ''}"]
+        end = _in_order(r.prompt, [p.instructions, *parts])
+        assert r.prompt[end:].strip() == pre[2]
