@@ -197,3 +197,43 @@ def test_prompts_follow_the_layout_laws(spark, tables):
         parts += [pre[0], *ctx, f"{pre[1]} {cases[r.request_id] or ''}"]
         end = _in_order(r.prompt, [p.instructions, *parts])
         assert r.prompt[end:].strip() == pre[2]
+
+
+def test_summary_and_comparison_equal_plain_counts(spark):
+    from ragweave.operators import evaluation as EV
+    # Made-up per-row results: errors, unjudged rows and a case missing on one side.
+    rows = [
+        (1, "a", "r", ["p"], 1.0, "YES", True, None),
+        (1, "b", "r", ["p"], 0.5, "NO", False, None),
+        (1, "c", None, [], None, None, False, "model timeout"),
+        (1, "d", "r", ["p"], None, None, False, None),
+        (2, "a", "r", ["p"], 1.0, "NO", False, None),
+        (2, "b", "r", ["p"], 0.0, "YES", True, None),
+        (2, "c", "r", ["p"], 1.0, "YES", True, None),
+        (2, "e", "r", ["p"], 1.0, "YES", True, None),
+    ]
+    df = spark.createDataFrame(rows, "program_id long, request_id string, response string, "
+                                     "context_uris array<string>, recall_at_5 double, verdict string, "
+                                     "passed boolean, error string")
+    got = {r.program_id: r for r in EV.evaluation_summary(df).collect()}
+    for pid in (1, 2):
+        mine = [r for r in rows if r[0] == pid]
+        rec = [r[4] for r in mine if r[4] is not None]
+        g = got[pid]
+        assert (g.n_rows, g.n_errors, g.n_judged) == (
+            len(mine), sum(r[7] is not None for r in mine), sum(r[5] is not None for r in mine))
+        assert g.pass_rate == sum(r[6] for r in mine) / len(mine)
+        assert g.mean_recall_at_5 == (sum(rec) / len(rec) if rec else None)
+    c = EV.compare_programs(df, 1, 2).collect()
+    assert len(c) == 1
+    c = c[0]
+    base = {r[1]: r[6] for r in rows if r[0] == 1}
+    cand = {r[1]: r[6] for r in rows if r[0] == 2}
+    cases = set(base) | set(cand)
+    wins = sum(cand.get(x, False) and not base.get(x, False) for x in cases)
+    losses = sum(base.get(x, False) and not cand.get(x, False) for x in cases)
+    assert (c.baseline, c.candidate, c.n_cases, c.wins, c.losses, c.ties) == (
+        1, 2, len(cases), wins, losses, len(cases) - wins - losses)
+    assert c.baseline_pass_rate == sum(base.values()) / len(cases)
+    assert c.candidate_pass_rate == sum(cand.values()) / len(cases)
+    assert abs(c.delta - (c.candidate_pass_rate - c.baseline_pass_rate)) < 1e-12
