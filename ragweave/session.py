@@ -19,23 +19,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints on this session.
+    """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set through
-    ``SparkContext.setCheckpointDir``). Raises when neither is set, so a job
-    never falls back to a machine-local folder.
+    Reads ``spark.checkpoint.dir``, or the directory set through
+    ``SparkContext.setCheckpointDir``. Where neither is set, it is a folder in
+    the session's warehouse, which every executor can reach as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            path = None
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for "
-            "checkpoints and job outputs"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
     return path.rstrip("/")
 
 
@@ -52,9 +44,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     recomputing, and a model is never called twice for one row.
     """
     spark = df.sparkSession
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
