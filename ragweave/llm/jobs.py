@@ -2,13 +2,67 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ragweave.llm import near_duplicates as near
+from ragweave.llm.decontamination import benchmark_matches
+from ragweave.llm.labels import id_remainder, labelled_sample
+from ragweave.llm.packing import pack_documents
+from ragweave.llm.quality import score_quality, train_quality
+from ragweave.llm.toxicity import score_toxicity, train_toxicity
 from ragweave.session import read_table
 
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+
 
 def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose shingle sets are at least 80 % similar."""
     docs = read_table(spark, tables_dir, "documents")
     return near.near_duplicates(docs).withColumnRenamed("id", "doc_id").select("doc_id", "n_shingles", "component_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str, per_class: int = 4000) -> DataFrame:
+    """Score every document for toxicity, learning from two thirds of the
+    labelled ids; the other third is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = id_remainder("doc_id", 3) == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = train_toxicity(labelled_sample(docs, labels, "toxic", per_class))
+    return (score_toxicity(docs, model, score_col="score")
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str, per_class: int = 3000) -> DataFrame:
+    """Score every document for quality, learning from four fifths of the
+    labelled ids; the rest is held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = id_remainder("doc_id", 5) == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    model = train_quality(labelled_sample(docs, labels, "quality", per_class))
+    return (score_quality(docs, model, score_col="score")
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")))
+
+
+def document_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark passage, in any order."""
+    return benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens; one row per piece,
+    with a checksum in place of its ids."""
+    return piece_checksums(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+
+
+def piece_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` with the byte-level vocabulary in ``tokenizer_dir``, by
+    default the folder that TOKENIZER_DIR names."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(docs, path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -141,6 +141,39 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int, whole_if_sho
 
 def distinct_per_row(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's hashes in ascending order, once each, and their bounds."""
-    parts = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    sizes = np.array([len(p) for p in parts], dtype=np.int64)
-    return (np.concatenate(parts) if parts else hashes), np.concatenate([[0], np.cumsum(sizes)])
+    hashes = hashes.copy()
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        hashes[a:b].sort()
+    keep = np.ones(len(hashes) + 1, dtype=bool)
+    keep[1:-1] = hashes[1:] != hashes[:-1]
+    keep[bounds] = True
+    kept = np.concatenate([[0], np.cumsum(keep[:-1])])
+    return hashes[keep[:-1]], kept[bounds]
+
+
+class WordValues:
+    """A number for every word, computed once for most of its occurrences.
+
+    ``function`` maps a list of distinct words to an array. Values are kept in
+    a table of fixed size; a word that was displaced is computed again.
+    """
+
+    def __init__(self, function, bits: int = 20):
+        self.function = function
+        self.keys = np.zeros(1 << bits, dtype=np.uint64)
+        self.values = np.zeros(1 << bits, dtype=np.float32)
+
+    def __call__(self, part: TextSlice) -> np.ndarray:
+        hashes = part.hashes()
+        slots = (hashes & np.uint64(len(self.keys) - 1)).astype(np.int64)
+        out, missing = self.values[slots], np.flatnonzero(self.keys[slots] != hashes)
+        if len(missing):
+            new, first, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            at = missing[first]
+            raw = part.data.tobytes()
+            words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(part.start[at].tolist(), part.end[at].tolist())]
+            found = self.function(words)
+            out[missing] = found[back]
+            self.values[slots[at]] = found
+            self.keys[slots[at]] = new
+        return out
