@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ragweave.llm.components import connected_components
 from ragweave.llm.text_arrays import distinct_per_row, text_slices, window_hashes
-from ragweave.session import checkpoint
+from ragweave.session import checkpoint, short_lived_shuffles, stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -151,20 +151,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows that share an id share a component. A row with a null id is kept with
     a null component. Other columns of ``docs`` play no part.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with short_lived_shuffles(docs.sparkSession):
+        signed, groups = _groups(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
+                                 words, min_percent)
+    labelled = (signed.select("id", "n_shingles", "class")
+                .join(groups.withColumnRenamed("node", "class"), "class", "left")
+                .withColumn("component", F.coalesce("component", "class")))
+    return _smallest_ids(labelled)
+
+
+def _groups(source: DataFrame, words: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Signatures of all rows, and the component of every linked class."""
     counts = shingle_counts(source, "text", words)
-    signed = checkpoint(signatures(source, counts, "id", "text", words, min_percent))
+    signed = stored(signatures(source, counts, "id", "text", words, min_percent), "near_duplicates")
     postings = (signed.where("class is not null")
                 .select("class", F.col("n_shingles").cast("int").alias("n"), "needs",
                         F.posexplode("prefix").alias("place", "token")))
     shared = (postings.groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
               .where("hub <> last").select("token", "hub"))
-    shared = checkpoint(postings.join(shared, "token").distinct())
+    shared = stored(postings.join(shared, "token").dropDuplicates(["token", "class"]), "near_duplicates")
 
     members = signed.join(shared.select("class").distinct(), "class", "left_semi")
     chosen = members.groupBy("class").agg(F.min(F.struct("id", "print")).alias("row")).select("class", "row.*")
-    texts = checkpoint(source.withColumn("print", F.xxhash64("text")).join(chosen, ["id", "print"])
-                       .dropDuplicates(["class"]).select("class", "text"))
+    texts = stored(source.withColumn("print", F.xxhash64("text")).join(chosen, ["id", "print"])
+                   .dropDuplicates(["id", "print"]).select("class", "text"), "near_duplicates")
 
     nearest = (shared.where("class <> hub").groupBy("class", "hub").agg(F.count("*").alias("n"))
                .groupBy("class").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub")))
@@ -190,11 +200,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("matches >= needs").select("a", "b"))
     links = links.unionByName(similar_pairs(candidates, texts, words, min_percent))
     groups = connected_components(links)
-
-    labelled = (signed.select("id", "n_shingles", "class")
-                .join(groups.withColumnRenamed("node", "class"), "class", "left")
-                .withColumn("component", F.coalesce("component", "class")))
-    return _smallest_ids(labelled)
+    return signed, groups
 
 
 def _smallest_ids(labelled: DataFrame) -> DataFrame:
