@@ -29,7 +29,7 @@ from ragweave.session import checkpoint, short_lived_shuffles, stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-SKETCH_BITS = 18
+SKETCH_BITS = 20
 MAX_MATCHES = 4
 
 
