@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 
 from ragweave.llm import near_duplicates as near
 from ragweave.llm.decontamination import benchmark_matches
+from ragweave.llm.html_text import extract_main_text
 from ragweave.llm.labels import id_remainder, labelled_sample
+from ragweave.llm.language_model import count_windows, frequent_words, score_fluency, train_masked_model
 from ragweave.llm.packing import pack_documents
 from ragweave.llm.quality import score_quality, train_quality
+from ragweave.llm.repetition import measure_repetition, repetition_verdict
 from ragweave.llm.toxicity import score_toxicity, train_toxicity
+from ragweave.llm.url_filter import filter_urls
 from ragweave.session import read_table
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+#: verdict, host and path of the rules for page addresses
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
+#: parts of host names that mark gambling, advert and pharmacy sites
+BLOCKED_NAMES = ["adult", "ads", "bets", "casino", "pills"]
 
 
 def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +75,29 @@ def piece_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(docs, path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document's repetition; keep those of at least 20 words
+    that repeat themselves little."""
+    measured = repetition_verdict(measure_repetition(read_table(spark, tables_dir, "documents")))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"), "longest_repeat")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document under a network fitted to all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    frequent = frequent_words(docs)
+    return score_fluency(docs, train_masked_model(count_windows(docs, frequent), frequent))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES, BLOCKED_NAMES)
