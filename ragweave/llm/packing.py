@@ -9,13 +9,15 @@ open at the end of every task are merged in groups afterwards.
 
 from __future__ import annotations
 
+import json
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ragweave.llm.text_arrays import TextSlice, text_slices
 from ragweave.session import run_dir
@@ -29,6 +31,24 @@ _SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
 
+#: how byte-level vocabularies cut text before merging bytes
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_level_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a tokenizer's JSON file. Its special tokens are
+    left out: their names in a text are ordinary text. In these vocabularies a
+    token's id is also its rank among the merges."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"] for t in content["added_tokens"]}
+    # bytes that do not print are written as the characters from 256 on
+    printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    names = {chr(b): b for b in printing} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printing)))}
+    ranks = {bytes(names[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class TextTokens:
     """Token ids of whole texts, looked up word by word.
 
@@ -38,8 +58,10 @@ class TextTokens:
     """
 
     def __init__(self, path: str, bits: int = 20):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.encoding = byte_level_encoding(path)
+        self.bytes_of = np.zeros(self.encoding.n_vocab, dtype=np.int64)
+        for token in self.encoding.token_byte_values():
+            self.bytes_of[self.encoding.encode_single_token(token)] = len(token)
         self.keys = np.zeros(1 << bits, dtype=np.uint64)
         self._forget()
 
@@ -49,14 +71,20 @@ class TextTokens:
         self.ids, self.n_ids = np.zeros(1 << 16, dtype=np.uint32), 0
         self.first, self.size, self.n_words = np.zeros(1 << 16, dtype=np.int64), np.zeros(1 << 16, dtype=np.int64), 0
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, texts: list[str]) -> np.ndarray:
-        """Store new words; returns their numbers."""
-        found = self._encode(texts)
+    def _encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
+
+    def _learn(self, words: list[bytes]) -> np.ndarray:
+        """Store new words; returns their numbers. Words with a space in front
+        are tokenized as one text and told apart by their bytes."""
+        joined = [i for i, w in enumerate(words) if w[0] in b" \t\n\v\f\r" and not w.isspace()]
+        ends = np.cumsum([len(words[i]) for i in joined], dtype=np.int64)
+        ids = self._encode(b"".join(words[i] for i in joined).decode("utf-8", "replace"))
+        cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends, "left") + 1
+        found = {i: ids[a:b] for i, a, b in zip(joined, [0, *cuts[:-1].tolist()], cuts.tolist())}
+        found = [found[i] if i in found else self._encode(w.decode("utf-8", "replace")) for i, w in enumerate(words)]
         sizes = np.array([len(x) for x in found], dtype=np.int64)
-        flat = np.array([i for x in found for i in x], dtype=np.uint32)
+        flat = np.concatenate(found)
         for name, need in (("ids", self.n_ids + len(flat)), ("first", self.n_words + len(sizes)), ("size", self.n_words + len(sizes))):
             old = getattr(self, name)
             if need > len(old):
@@ -86,7 +114,7 @@ class TextTokens:
         if len(missing):
             new, first, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
             at = missing[first]
-            learnt = self._learn([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            learnt = self._learn([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
             numbers[missing] = learnt[back]
             self.numbers[slots[at]], self.keys[slots[at]] = learnt, new
         order = np.insert(np.arange(len(begin)), part.words[1:][tails], np.arange(len(begin), len(starts)))
@@ -99,10 +127,16 @@ class TextTokens:
         bounds = ends_at[units]
         out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         for row in {int(np.searchsorted(part.rows, m.start(), "right")) - 1 for m in _WIDE_SPACE.finditer(raw)}:
-            out[row] = np.array(self._encode([raw[part.rows[row]:part.rows[row + 1]].decode("utf-8", "replace")])[0], dtype=np.uint32)
+            out[row] = self._encode(raw[part.rows[row]:part.rows[row + 1]].decode("utf-8", "replace"))
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> TextTokens:
+    """One table of known words for all tasks of a Python worker."""
+    return TextTokens(path)
+
+
 class Packer:
     """Fills windows of ``size`` ids, a fixed number of them at a time."""
 
@@ -169,7 +203,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         from pyspark import TaskContext
 
         task = TaskContext.get().partitionId()
-        tokens, packer = TextTokens(tokenizer_path), Packer(size, windows, task << 32)
+        tokens, packer = _tokens(tokenizer_path), Packer(size, windows, task << 32)
         end = np.array([END_ID], dtype=np.uint32)
         for batch in batches:
             for part in text_slices(batch.column(1)):
