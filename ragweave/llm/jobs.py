@@ -34,7 +34,7 @@ def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame
     return near.near_duplicates(docs).withColumnRenamed("id", "doc_id").select("doc_id", "n_shingles", "component_id")
 
 
-def document_toxicity(spark: SparkSession, tables_dir: str, per_class: int = 4000) -> DataFrame:
+def document_toxicity(spark: SparkSession, tables_dir: str, per_class: int = 2000) -> DataFrame:
     """Score every document for toxicity, learning from two thirds of the
     labelled ids; the other third is held out."""
     docs = read_table(spark, tables_dir, "documents")

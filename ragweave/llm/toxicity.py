@@ -34,7 +34,7 @@ from ragweave.llm.text_arrays import TextSlice, WordValues, text_slices
 
 DECAY = 0.7
 SPAN = 6
-BITS = 18
+BITS = 17
 WINDOW = 24
 _PAIRS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 _SENTENCE_END = re.compile(r"[.!?\n]+\s*")
@@ -135,19 +135,21 @@ def train_toxicity(sample: pd.DataFrame, landmarks: int = 128, rounds: int = 4,
     labels = sample["label"].to_numpy(dtype=int)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0 if not len(labels) else (10.0 if labels[0] else -10.0))
-    index: dict[str, int] = {}
-    bags, contexts = [], (set(), set())
+    index = {"": 0}
+    bags, contexts = [], ([np.zeros(0, np.int64)], [np.zeros(0, np.int64)])
     for text, label in zip(sample["text"], labels):
-        bag = set()
+        numbers = []
         for sentence in _SENTENCE_END.split(text):
-            numbers = [index.setdefault(w, len(index)) for w in sentence.lower().split()]
-            bag.update(numbers)
-            contexts[label].update(zip([-1, *numbers], numbers))
-        bags.append(np.array(sorted(bag), dtype=np.int64))
+            numbers.append(0)  # no word: the start of a sentence
+            numbers += [index.setdefault(w, len(index)) for w in sentence.lower().split()]
+        numbers = np.array(numbers, dtype=np.int64)
+        bags.append(np.setdiff1d(numbers, [0]))
+        contexts[label].append(np.unique(numbers[:-1] << 32 | numbers[1:]))
     words = list(index)
     owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     flat = np.concatenate(bags) if bags else np.zeros(0, np.int64)
-    clean, toxic = (np.bincount([w for _, w in seen], minlength=len(words)) for seen in contexts)
+    clean, toxic = (np.bincount(np.unique(np.concatenate(seen)) & 0xFFFFFFFF, minlength=len(words)) for seen in contexts)
+    clean[0] = toxic[0] = 0
     value = toxic - 1.5 - 3 * clean * (labels == 1).sum() / (labels == 0).sum()
 
     marks = np.argsort(-value, kind="stable")[:landmarks // 2]
