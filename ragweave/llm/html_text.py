@@ -36,7 +36,8 @@ _CONTAINERS = {"html", "body", "div", "section", "article", "main", "header", "c
 
 
 def _stretches(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """(tag path, starts a new block, text) in page order. Parts that never
+    """(tag path, starts a new block, text) in page order. Containers carry
+    their class and id in the path. Parts that never
     hold the page's own text are left out; a header counts inside an article."""
     found, path, outside, at, block = [], [], 0, 0, True
     size = len(html)
@@ -44,7 +45,7 @@ def _stretches(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
         token = _TOKEN.search(html, at)
         text = html[at:token.start() if token else size]
         if text and not outside:
-            found.append((tuple(t for t, _ in path), block, text))
+            found.append((tuple(name for _, _, name in path), block, text))
             block = False
         if not token:
             break
@@ -54,9 +55,9 @@ def _stretches(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
             continue
         block = block or tag not in _INLINE
         if closing:
-            if any(t == tag for t, _ in path):
+            if any(t == tag for t, _, _ in path):
                 while True:
-                    last, hid = path.pop()
+                    last, hid, _ = path.pop()
                     outside -= hid
                     if last == tag:
                         break
@@ -65,20 +66,22 @@ def _stretches(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
             at = end.end() if end else size
         elif tag not in _VOID and not token.group(3).endswith("/"):
             names = " ".join(m.strip("\"'") for m in _KIND.findall(token.group(3)))
-            inside = any(t in _MAIN_TAGS for t, _ in path)
-            if tag == "p" and any(t == "p" for t, _ in path):
-                while path.pop()[0] != "p":
-                    pass
+            inside = any(t in _MAIN_TAGS for t, _, _ in path)
+            if tag == "p":  # a paragraph ends the one before it in its container
+                last = max((i for i, (t, _, _) in enumerate(path) if t in _CONTAINERS | {"p"}), default=-1)
+                if last >= 0 and path[last][0] == "p":
+                    outside -= sum(h for _, h, _ in path[last:])
+                    del path[last:]
             hid = (tag in _OUTSIDE_TAGS or (tag == "header" and not inside)
                    or (tag not in _MAIN_TAGS | {"html", "body"} and bool(_OUTSIDE_NAMES.search(names))))
-            path.append((tag, hid))
+            path.append((tag, hid, f"{tag} {names}".strip() if tag in _CONTAINERS else tag))
             outside += hid
     return found
 
 
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path down to its last container tag."""
-    last = max((i for i, t in enumerate(path) if t in _CONTAINERS), default=-1)
+    last = max((i for i, t in enumerate(path) if t.split()[0] in _CONTAINERS), default=-1)
     return path[:last + 1]
 
 
@@ -96,7 +99,7 @@ def main_text(html: str | None, keep_from: float = 0.1) -> str:
     for path, size in length.items():
         # smoothing: short paths, as of headings, gain from the text beside them
         fused[_container(path)] += size / count[path] * (1 + marks[path] / count[path]) * count[path] ** 0.5
-    main = {c for c in fused if any(t in _MAIN_TAGS for t in c)}
+    main = {c for c in fused if any(t.split()[0] in _MAIN_TAGS for t in c)}
     best = max((fused[c] for c in main or fused), default=0.0)
     kept = {c for c in fused if (c in main if main else fused[c] >= keep_from * best)}
     out = []
