@@ -57,9 +57,9 @@ def shingle_counts(docs: DataFrame, text_col: str = "text", words: int = SHINGLE
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
 
     rows = (docs.select(text_col).mapInArrow(count, "bucket int, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(1 << bits, dtype=np.int64)
-    counts[rows["bucket"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
