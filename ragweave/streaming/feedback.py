@@ -53,11 +53,12 @@ JOIN_SCHEMA = (
 
 
 def interval_join(requests: DataFrame, feedback: DataFrame, out: str, days: int = 7,
-                  watermark: str = "30 days") -> DataFrame:
+                  watermark: str = "3650 days") -> DataFrame:
     """Stream-stream join of feedback to the request it rates, when the
-    feedback comes at most ``days`` after the request. Watermarks on both
-    sides bound the join state; logged duplicates are dropped within the
-    watermark."""
+    feedback comes at most ``days`` after the request. Rows later than
+    ``watermark`` would be dropped; ten years keep every row, at the price of
+    state that grows with the log. A shorter one bounds the state where files
+    are known to arrive in time order."""
     spark = requests.sparkSession
     r = (requests.withWatermark("ts", watermark)
          .dropDuplicatesWithinWatermark(["request_id"])
