@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragweave.llm.components import connected_components
@@ -78,10 +78,10 @@ def choose_matches(weights: np.ndarray, first: int, most: int, size: int) -> int
 
 def signatures(docs: DataFrame, counts: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
                words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """One row per document: n_shingles, its set's class, needed matches and
-    prefix. Equal sets have equal classes; the class of a set with few rare
-    shingles is small, so that the smallest class of a posting list is a
-    central one. Empty sets have a null class and no prefix."""
+    """One row per document: n_shingles, its set's class, novelty, needed
+    matches and prefix. Equal sets have equal classes. Novelty is the share of
+    rare shingles in 1/65,536: of the sets that share a token, the one with the
+    least is a central one. Empty sets have a null class and no prefix."""
     bits = int(np.log2(len(counts)))
     floor = float(counts.mean())
     rare = floor + 4 * np.sqrt(floor) + 1
@@ -91,12 +91,12 @@ def signatures(docs: DataFrame, counts: np.ndarray, id_col: str = "doc_id", text
             ids, prints = batch.column(0), batch.column(2)
             for row, hashes, bounds in _shingles(batch.column(1), words):
                 weight = counts[(hashes >> np.uint64(64 - bits)).astype(np.int64)]
-                sizes, classes, needs, prefixes = [], [], [], []
+                sizes, classes, novelties, needs, prefixes = [], [], [], [], []
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     n = int(b - a)
                     sizes.append(n)
                     if not n:
-                        classes.append(None), needs.append(0), prefixes.append(None)
+                        classes.append(None), novelties.append(0), needs.append(0), prefixes.append(None)
                         continue
                     own, df = hashes[a:b], weight[a:b]
                     overlap = -(-min_percent * n // 100)
@@ -104,19 +104,19 @@ def signatures(docs: DataFrame, counts: np.ndarray, id_col: str = "doc_id", text
                     order = np.lexsort((own, df))[:first + MAX_MATCHES - 1]
                     m = choose_matches(np.maximum(df[order] - floor, 0) + 1, first, min(MAX_MATCHES, overlap), n)
                     order = order[:first + m - 1]
-                    novelty = int(127 * np.count_nonzero(df <= rare) / n)
+                    novelties.append(65_536 * np.count_nonzero(df <= rare) // n)
                     key = int(np.bitwise_xor.reduce(own * (own | np.uint64(1)))) ^ (n * 0x9E3779B97F4A7C15 % (1 << 64))
-                    classes.append(novelty << 56 | key >> 8)
+                    classes.append(key - (1 << 63))
                     needs.append(m)
                     prefixes.append(own[order].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(row, len(sizes)), prints.slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                     pa.array(needs, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["id", "print", "n_shingles", "class", "needs", "prefix"])
+                     pa.array(novelties, pa.int32()), pa.array(needs, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
+                    ["id", "print", "n_shingles", "class", "novelty", "needs", "prefix"])
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("print"))
-            .mapInArrow(sign, "id long, print long, n_shingles long, class long, needs int, prefix array<long>"))
+            .mapInArrow(sign, "id long, print long, n_shingles long, class long, novelty int, needs int, prefix array<long>"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int = SHINGLE_WORDS,
@@ -165,19 +165,20 @@ def _groups(source: DataFrame, words: int, min_percent: int) -> tuple[DataFrame,
     counts = shingle_counts(source, "text", words)
     signed = stored(signatures(source, counts, "id", "text", words, min_percent), "near_duplicates")
     postings = (signed.where("class is not null")
-                .select("class", F.col("n_shingles").cast("int").alias("n"), "needs",
+                .select("class", "novelty", F.col("n_shingles").cast("int").alias("n"), "needs",
                         F.posexplode("prefix").alias("place", "token")))
-    shared = (postings.groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
-              .where("hub <> last").select("token", "hub"))
-    shared = stored(postings.join(shared, "token").dropDuplicates(["token", "class"]), "near_duplicates")
+    shared = (postings.groupBy("token")
+              .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct("novelty", "class")).alias("hub"))
+              .where("low <> high").select("token", F.col("hub.class").alias("hub"), F.col("hub.novelty").alias("hub_novelty")))
+    shared = stored(postings.drop("novelty").join(shared, "token").dropDuplicates(["token", "class"]), "near_duplicates")
 
     members = signed.join(shared.select("class").distinct(), "class", "left_semi")
     chosen = members.groupBy("class").agg(F.min(F.struct("id", "print")).alias("row")).select("class", "row.*")
     texts = stored(source.withColumn("print", F.xxhash64("text")).join(chosen, ["id", "print"])
                    .dropDuplicates(["id", "print"]).select("class", "text"), "near_duplicates")
 
-    nearest = (shared.where("class <> hub").groupBy("class", "hub").agg(F.count("*").alias("n"))
-               .groupBy("class").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub")))
+    nearest = (shared.where("class <> hub").groupBy("class", "hub", "hub_novelty").agg(F.count("*").alias("n"))
+               .groupBy("class").agg(F.max_by("hub", F.struct("n", -F.col("hub_novelty"), "hub")).alias("hub")))
     links = checkpoint(similar_pairs(nearest.select(F.col("class").alias("a"), F.col("hub").alias("b")),
                                      texts, words, min_percent))
     groups = connected_components(links)
@@ -186,15 +187,19 @@ def _groups(source: DataFrame, words: int, min_percent: int) -> tuple[DataFrame,
                .withColumn("component", F.coalesce("component", "class")))
     open_tokens = (grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low <> high").select("token"))
+    # two sets in different components can share no other tokens than open ones,
+    # so a token's rank among them bounds the matches before it
+    rank = F.row_number().over(Window.partitionBy("class").orderBy("place"))
     rest = checkpoint(grouped.join(open_tokens, "token", "left_semi")
-                      .select("token", "class", "component", "n", "needs", "place"))
+                      .select("token", "class", "component", "n", "needs", "place", rank.alias("rank")))
     x, y = rest.alias("x"), rest.alias("y")
     needs = F.least("x.needs", "y.needs")
     left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    most = left + F.least(needs, "x.rank", "y.rank") - 1
     candidates = (
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") < F.col("y.component"))
                & (100 * F.least("x.n", "y.n") >= min_percent * F.greatest("x.n", "y.n"))
-               & ((100 + min_percent) * (left + needs - 1) >= min_percent * (F.col("x.n") + F.col("y.n"))))
+               & ((100 + min_percent) * most >= min_percent * (F.col("x.n") + F.col("y.n"))))
         .groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
         .agg(F.count("*").alias("matches"), F.first(needs).alias("needs"))
         .where("matches >= needs").select("a", "b"))
