@@ -21,7 +21,8 @@ def token_f1(response: Column, expected: Column) -> Column:
 
 class Judge:
     """Interface: ``judge(df, request, response, expected)`` returns ``df``
-    with a ``verdict`` column holding 'YES' or 'NO'."""
+    with a ``verdict`` column holding 'YES' or 'NO', or null where the judge
+    failed; ``error`` then says why."""
 
     judge_id = "judge"
 
@@ -44,9 +45,10 @@ class TokenF1Judge(Judge):
 
 class LMJudge(Judge):
     """A language model asked whether the response is correct; the first
-    YES or NO in its completion is the verdict, anything else is 'NO'."""
+    YES or NO in its completion is the verdict, anything else is 'NO'. A failed
+    call gives no verdict and leaves its error on the row, behind an earlier one."""
 
-    TEMPLATE = ("Question: {q}\nExpected answer: {e}\nGiven answer: {r}\n"
+    TEMPLATE = ("Question: %s\nExpected answer: %s\nGiven answer: %s\n"
                 "Does the given answer agree with the expected answer? Reply YES or NO.")
 
     def __init__(self, generator: Generator):
@@ -54,11 +56,11 @@ class LMJudge(Judge):
         self.judge_id = f"lm-{generator.generator_id}"
 
     def judge(self, df, request, response, expected):
-        prompt = F.format_string(
-            "Question: %s\nExpected answer: %s\nGiven answer: %s\n"
-            "Does the given answer agree with the expected answer? Reply YES or NO.",
-            F.col(request), F.col(expected), F.col(response))
-        out = self.generator.generate(df.withColumn("prompt", prompt))
+        texts = [F.coalesce(F.col(c), F.lit("")) for c in (request, expected, response)]
+        before = F.col("error") if "error" in df.columns else F.lit(None).cast("string")
+        asked = (df.withColumn("prompt", F.format_string(self.TEMPLATE, *texts))
+                 .withColumn("_error", before).drop("completion", "error"))
+        out = self.generator.generate(asked)
         word = F.upper(F.regexp_extract(F.coalesce("completion", F.lit("")), r"(?i)\b(YES|NO)\b", 1))
-        return (out.withColumn("verdict", F.when(word == "YES", "YES").otherwise("NO"))
-                .drop("prompt", "completion", "error"))
+        return (out.withColumn("verdict", F.when(F.col("error").isNull(), F.when(word == "YES", "YES").otherwise("NO")))
+                .withColumn("error", F.coalesce("_error", "error")).drop("prompt", "completion", "_error"))

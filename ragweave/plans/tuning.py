@@ -102,7 +102,7 @@ def bootstrap_demos(spark: SparkSession, tables_dir: str, n_sets: int = 8, max_d
     runs = run_programs(spark, tables_dir, train_examples(spark, tables_dir), programs,
                         embedder or HashingEmbedder(), generator or ExtractiveGenerator(),
                         judge or TokenF1Judge(), out)
-    passed = runs.filter("passed").select("example_id", "question", F.col("label").alias("response"))
+    passed = runs.filter("passed").select("example_id", "question", "response")
     return TU.bootstrap_demo_sets(passed, n_sets, max_demos)
 
 
@@ -126,7 +126,9 @@ def rank_candidates(spark: SparkSession, tables_dir: str, candidates: DataFrame
     return TU.rank_candidates(rows)
 
 
-def tune_program(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_program(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 embedder: Embedder | None = None, generator: Generator | None = None,
+                 judge: Judge | None = None) -> DataFrame:
     """Search instructions and demos against the judge on the Q&A sheet,
     and save the best program as a saved-program file. Returns the
     leaderboard of all candidates."""
@@ -135,7 +137,7 @@ def tune_program(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     cand_path = f"{run_dir(spark, 'tune_candidates')}"
     candidates.write.mode("overwrite").parquet(cand_path)
     stored = spark.read.parquet(cand_path)
-    board = rank_candidates(spark, tables_dir, stored)
+    board = rank_candidates(spark, tables_dir, stored, embedder, generator, judge)
     best = stored.join(board.filter("best").select("program_id"), "program_id")
     write_programs(best.withColumn("created_at", F.current_timestamp())
                    .withColumn("dependency_versions", F.array(F.struct(
