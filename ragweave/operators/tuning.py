@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragweave.functions.text import hash32, is_blank, token_list
+from ragweave.functions.text import hash32, is_blank, token_list, trim_ws
+from ragweave.models.generators import Generator
 from ragweave.operators.common import ratio
 
 BASELINE = 1
@@ -92,29 +93,42 @@ INSTRUCTION_TEMPLATES = [
 
 
 def propose_instructions(baseline: DataFrame, train: DataFrame, demo_sets: DataFrame,
-                         n_instructions: int = 3, first_id: int = 1000) -> DataFrame:
+                         n_instructions: int = 3, first_id: int = 1000,
+                         generator: Generator | None = None, n_terms: int = 5, min_len: int = 4) -> DataFrame:
     """Candidate programs: the baseline (one row) as is, plus every proposed
     instruction paired with every demo set.
 
-    Instructions are proposed from a profile of the training set (its top
-    question terms) filled into templates; a model-backed proposer can
-    replace the templates. Candidates fan out with ``explode`` over the
+    Instructions are proposed from a profile of the training set: the most
+    frequent question terms of at least ``min_len`` letters, ``n_terms`` for
+    each instruction. They fill templates in turn; every further round over the
+    templates takes the next terms. A ``generator`` (keyed by ``i``) is asked to
+    improve each of them; where it fails, the filled template stays. Candidates
+    have unique ids from ``first_id`` on and fan out with ``explode`` over the
     small arrays of instructions and sets (bounded by the parameters).
     """
-    terms = top_terms(train).select(F.array_join("terms", ", ").alias("terms"))
-    templates = INSTRUCTION_TEMPLATES[:n_instructions]
+    cycle = len(INSTRUCTION_TEMPLATES)
+    terms = top_terms(train, n_terms * -(-n_instructions // cycle), min_len)
     instr = terms.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.replace(F.lit(t), F.lit("{terms}"), F.col("terms")).alias("instructions"))
-        for i, t in enumerate(templates)])).alias("x")).select("x.*")
+        F.struct(F.lit(i).alias("i"), F.replace(
+            F.lit(INSTRUCTION_TEMPLATES[i % cycle]), F.lit("{terms}"),
+            F.array_join(F.slice("terms", i // cycle * n_terms + 1, n_terms), ", ")).alias("instructions"))
+        for i in range(n_instructions)])).alias("x")).select("x.*")
+    if generator:
+        asked = instr.withColumn("prompt", F.concat(F.lit(
+            "Write a better instruction for answering questions from retrieved passages. Reply with it alone.\n"
+            "Instruction: "), F.col("instructions")))
+        written = F.when(~is_blank(F.col("completion")), trim_ws(F.col("completion")))
+        instr = generator.generate(asked).select("i", F.coalesce(written, "instructions").alias("instructions"))
     sets = demo_arrays(demo_sets)
     base = baseline.select("program_id", "name", "k", "instructions", "fields", "demos")
     pairs = (sets.select("set_id", "demos",
                          F.explode(instr.select(F.collect_list(F.struct("i", "instructions"))).scalar()).alias("x"))
              .select("set_id", "demos", "x.i", "x.instructions"))
+    width = F.greatest(F.lit(100), sets.agg(F.max("set_id") + 1).scalar())
     b = base.select(F.struct("program_id", "k", "fields").alias("b")).scalar()
     cands = (pairs.select("*", b["k"].alias("k"), b["fields"].alias("fields"),
                           b["program_id"].alias("parent_id"))
-        .select((F.lit(first_id) + F.col("i") * 100 + F.col("set_id")).cast("bigint").alias("program_id"),
+        .select((F.lit(first_id) + F.col("i") * width + F.col("set_id")).cast("bigint").alias("program_id"),
                 F.concat(F.lit("candidate-i"), F.col("i").cast("string"), F.lit("-s"),
                          F.col("set_id").cast("string")).alias("name"),
                 "parent_id", "k", "instructions", "fields", "demos"))

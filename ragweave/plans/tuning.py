@@ -106,11 +106,12 @@ def bootstrap_demos(spark: SparkSession, tables_dir: str, n_sets: int = 8, max_d
     return TU.bootstrap_demo_sets(passed, n_sets, max_demos)
 
 
-def propose_instructions(spark: SparkSession, tables_dir: str, n_instructions: int = 3) -> DataFrame:
+def propose_instructions(spark: SparkSession, tables_dir: str, n_instructions: int = 3,
+                         generator: Generator | None = None) -> DataFrame:
     """Candidate programs: proposed instructions paired with demo sets."""
     baseline = read_table(spark, tables_dir, "programs").filter(F.col("program_id") == TU.BASELINE)
     return TU.propose_instructions(baseline, train_examples(spark, tables_dir),
-                                   sample_demo_sets(spark, tables_dir), n_instructions)
+                                   sample_demo_sets(spark, tables_dir), n_instructions, generator=generator)
 
 
 def rank_candidates(spark: SparkSession, tables_dir: str, candidates: DataFrame | None = None,
