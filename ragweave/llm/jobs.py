@@ -11,7 +11,7 @@ from ragweave.llm import near_duplicates as near
 from ragweave.llm.decontamination import benchmark_matches
 from ragweave.llm.html_text import extract_main_text
 from ragweave.llm.labels import id_remainder, labelled_sample
-from ragweave.llm.language_model import count_windows, frequent_words, score_fluency, train_masked_model
+from ragweave.llm.language_model import count_windows, count_words, frequent_words, score_fluency, train_masked_model
 from ragweave.llm.packing import pack_documents
 from ragweave.llm.quality import score_quality, train_quality
 from ragweave.llm.repetition import measure_repetition, repetition_verdict
@@ -94,8 +94,9 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document under a network fitted to all documents."""
     docs = read_table(spark, tables_dir, "documents")
-    frequent = frequent_words(docs)
-    return score_fluency(docs, train_masked_model(count_windows(docs, frequent), frequent))
+    words = count_words(docs)
+    frequent = frequent_words(words)
+    return score_fluency(docs, train_masked_model(count_windows(docs, frequent), frequent), words)
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Fluency of documents: pseudo-likelihood under a two-sided network.
 
-Every word is masked in turn and predicted from the words on both sides of it.
-Words are mapped to classes: the most frequent words of the corpus have one
-each, the others share classes by their ending. As a window is then one of a
-bounded number of class triples, the counts of all triples of all documents
-are the whole training set, and the network is fitted to every word of the
-corpus at a cost that does not depend on its size.
+Every word is masked in turn and predicted from the words on both sides of it,
+in two steps. The network predicts the word's class: the most frequent words of
+the corpus have one each, the others share classes by their ending. The word's
+share of its class comes from a table of how often each word occurs, which
+grows with the corpus. As a window is one of a bounded number of class triples,
+the counts of all triples of all documents are the whole training set, and the
+network is fitted to every word of the corpus at a cost that does not depend on
+its size.
 """
 
 from __future__ import annotations
@@ -18,23 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragweave.llm.text_arrays import TextSlice, mix, text_slices
+from ragweave.session import checkpoint
 
 OWN_CLASSES = 96
 ENDING_CLASSES = 32
 EDGE = OWN_CLASSES + ENDING_CLASSES
 CLASSES = EDGE + 1
+#: words that make up at least this share of all are looked up without a join
+COMMON_SHARE = 2.0 ** -20
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", most: int = OWN_CLASSES) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, sorted."""
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, n): how often each word occurs in all documents, by its hash."""
     def count(batches):
         for batch in batches:
             hashes = [part.hashes() for part in text_slices(batch.column(0), fold_case=True)]
             words, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    rows = (docs.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(most).toPandas())
+    return checkpoint(docs.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def frequent_words(words: DataFrame, most: int = OWN_CLASSES) -> np.ndarray:
+    """Hashes of the most frequent of the counted ``words``, sorted."""
+    rows = words.orderBy(F.desc("n"), "word").limit(most).toPandas()
     return np.sort(rows["word"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
@@ -73,10 +82,12 @@ def count_windows(docs: DataFrame, frequent: np.ndarray, text_col: str = "text")
 
 @dataclass
 class MaskedModel:
-    """Natural log of each class's probability, for every pair of neighbours."""
+    """Natural log of each class's probability, for every pair of neighbours,
+    and how many words of the corpus each class has."""
 
     frequent: np.ndarray
     log_probability: np.ndarray
+    class_words: np.ndarray
 
 
 def train_masked_model(counts: np.ndarray, frequent: np.ndarray, hidden: int = 32, steps: int = 300, rate: float = 0.02,
@@ -111,28 +122,60 @@ def train_masked_model(counts: np.ndarray, frequent: np.ndarray, hidden: int = 3
             v += 0.01 * (g ** 2 - v)
             w[k] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     pairs = np.arange(CLASSES ** 2)
-    return MaskedModel(frequent, predict(pairs // CLASSES, pairs % CLASSES)[1].astype(np.float32).ravel())
+    return MaskedModel(frequent, predict(pairs // CLASSES, pairs % CLASSES)[1].astype(np.float32).ravel(), counts.sum(axis=0))
 
 
-def score_fluency(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_fluency(docs: DataFrame, model: MaskedModel, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, n_words, log_probability, mean_log_probability) per document:
     the sum of all its words' log-probabilities, and that sum per word. Null
-    and blank texts have no word, sum 0 and a null mean."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    and blank texts have no word, sum 0 and a null mean.
+
+    ``words`` are the counts of the corpus that the model was fitted to. A word
+    has its share of its class; one that the corpus lacks counts as seen once.
+    """
+    least = (words.agg(F.sum("n")).first()[0] or 0) * COMMON_SHARE
+    common = words.where(F.col("n") >= least).toPandas()
+    hashes = common["word"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    log_class = np.log(model.class_words + 1)
+    log_class[:OWN_CLASSES] = 0
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model, log_class, hashes[order], np.log(common["n"].to_numpy(dtype=np.float64))[order]))
 
     def score(batches):
-        model = shared.value
+        model, log_class, common, log_n = shared.value
         for batch in batches:
-            for part in text_slices(batch.column(1), fold_case=True):
-                each = model.log_probability[window_triples(part, model.frequent)].astype(np.float64)
+            for part in text_slices(batch.column(2), fold_case=True):
+                windows, hashes, n = window_triples(part, model.frequent), part.hashes(), np.diff(part.words)
+                kind = windows % CLASSES
+                each = model.log_probability[windows] - log_class[kind]
+                rare = kind >= OWN_CLASSES
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+                    found = rare & (common[at] == hashes)
+                    each[found] += log_n[at[found]]
+                    rare &= ~found
                 sums = np.concatenate([[0.0], np.cumsum(each)])
-                n = np.diff(part.words)
-                total = sums[part.words[1:]] - sums[part.words[:-1]]
+                keys = batch.column(0).slice(part.first_row, len(part)).to_numpy()
+                ids = batch.column(1).slice(part.first_row, len(part))
+                # one row for the document, dealt by its key, and one for each word to be joined
+                more = int(rare.sum())
+                absent = np.repeat([False, True], [len(part), more])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first_row, len(part)), pa.array(n), pa.array(total),
-                     pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                    [id_col, "n_words", "log_probability", "mean_log_probability"])
+                    [pa.array(np.concatenate([keys, np.repeat(keys, n)[rare]])),
+                     pa.concat_arrays([ids, pa.nulls(more, ids.type)]),
+                     pa.array(np.concatenate([n, np.zeros(more, n.dtype)]), mask=absent),
+                     pa.array(np.concatenate([sums[part.words[1:]] - sums[part.words[:-1]], np.zeros(more)]), mask=absent),
+                     pa.array(np.concatenate([mix(keys.view(np.uint64)), hashes[rare]]).view(np.int64))],
+                    ["key", "id", "n_words", "part", "word"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        score, f"`{id_col}` {kind}, n_words long, log_probability double, mean_log_probability double")
+    parts = (docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), text_col)
+             .mapInArrow(score, f"key long, id {kind}, n_words long, part double, word long"))
+    # a word that occurs once adds log 1, as one that the table lacks
+    rest = words.where((F.col("n") > 1) & (F.col("n") < least))
+    total = (parts.join(rest, "word", "left").groupBy("key")
+             .agg(F.max("id").alias("id"), F.max("n_words").alias("n_words"),
+                  F.sum(F.coalesce("part", F.log("n"), F.lit(0.0))).alias("total")))
+    return total.select(F.col("id").alias(id_col), "n_words", F.col("total").alias("log_probability"),
+                        F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("mean_log_probability"))
