@@ -1,11 +1,13 @@
 """Main text of web pages, by the text ratios of their tag paths.
 
 Every stretch of text hangs on a path of tags from the root. For each path of
-a page, the length of its text and its punctuation are summed over all its
-stretches. A path's ratio is smoothed with those of the paths under the same
-parent container, both ratios are fused into one, and containers far below the
-page's best one are dropped, with all that they hold. Where a page marks its
-article, the containers inside it are all kept: short paragraphs belong to it.
+a page, the length of its text and its punctuation are averaged over its
+stretches; text of links hardly counts. A path's ratio is smoothed with those of
+the paths under the same container, both ratios are fused into one, and
+containers far below the page's best one are dropped. An article tag raises the
+score of what it holds, the less the more such articles the page has, as
+teasers come in numbers. Beside the best text, headings and short sentences in
+containers of their own are kept.
 """
 
 from __future__ import annotations
@@ -32,20 +34,28 @@ _OUTSIDE_NAMES = re.compile(
     r"cookies?|consent|notice|newsletter|subscribe|popup|modal|share|sharing|social|related|comments?|disqus|respond|"
     r"search|login|toolbar|pagination|widget)(?:$|[\s_-])", re.I)
 _MAIN_TAGS = {"article", "main"}
-_CONTAINERS = {"html", "body", "div", "section", "article", "main", "header", "center", "td", "th", "tr", "tbody", "table"}
+_TABLE_TAGS = {"td", "th", "tr", "tbody", "table"}
+_CONTAINERS = {"html", "body", "div", "section", "article", "main", "center"} | _TABLE_TAGS
+_LISTS = {"ul", "ol", "dl"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_ID = re.compile(r"\bid\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+LINK_WEIGHT = 0.1
+#: ratio of a sentence of 15 letters with its full stop
+SHORT_SENTENCE = 30
 
 
-def _stretches(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """(tag path, starts a new block, text) in page order. Containers carry
-    their class and id in the path. Parts that never
-    hold the page's own text are left out; a header counts inside an article."""
-    found, path, outside, at, block = [], [], 0, 0, True
+def _stretches(html: str) -> list[tuple[tuple[tuple[str, str, int], ...], bool, str]]:
+    """(tag path, starts a new block, text) in page order. A path has the tag,
+    name and number of every element. Containers carry their class and id in
+    the name; sections of an article only their class. Parts that never hold the
+    page's own text are left out; a header counts inside an article."""
+    found, path, outside, at, block, number = [], [], 0, 0, True, 0
     size = len(html)
     while at < size:
         token = _TOKEN.search(html, at)
         text = html[at:token.start() if token else size]
         if text and not outside:
-            found.append((tuple(name for _, _, name in path), block, text))
+            found.append((tuple((tag, name, n) for tag, _, name, n in path), block, text))
             block = False
         if not token:
             break
@@ -55,9 +65,9 @@ def _stretches(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
             continue
         block = block or tag not in _INLINE
         if closing:
-            if any(t == tag for t, _, _ in path):
+            if any(t == tag for t, *_ in path):
                 while True:
-                    last, hid, _ = path.pop()
+                    last, hid, *_ = path.pop()
                     outside -= hid
                     if last == tag:
                         break
@@ -66,46 +76,86 @@ def _stretches(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
             at = end.end() if end else size
         elif tag not in _VOID and not token.group(3).endswith("/"):
             names = " ".join(m.strip("\"'") for m in _KIND.findall(token.group(3)))
-            inside = any(t in _MAIN_TAGS for t, _, _ in path)
+            inside = any(t in _MAIN_TAGS for t, *_ in path)
             if tag == "p":  # a paragraph ends the one before it in its container
-                last = max((i for i, (t, _, _) in enumerate(path) if t in _CONTAINERS | {"p"}), default=-1)
+                last = max((i for i, (t, *_) in enumerate(path) if t in _CONTAINERS | {"header", "p"}), default=-1)
                 if last >= 0 and path[last][0] == "p":
-                    outside -= sum(h for _, h, _ in path[last:])
+                    outside -= sum(h for _, h, *_ in path[last:])
                     del path[last:]
             hid = (tag in _OUTSIDE_TAGS or (tag == "header" and not inside)
                    or (tag not in _MAIN_TAGS | {"html", "body"} and bool(_OUTSIDE_NAMES.search(names))))
-            path.append((tag, hid, f"{tag} {names}".strip() if tag in _CONTAINERS else tag))
+            if inside and tag == "section":
+                names = " ".join(m.strip("\"'") for m in _KIND.findall(_ID.sub("", token.group(3))))
+            number += 1
+            path.append((tag, hid, f"{tag} {names}".strip() if tag in _CONTAINERS else tag, number))
             outside += hid
     return found
 
 
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path down to its last container tag."""
-    last = max((i for i, t in enumerate(path) if t.split()[0] in _CONTAINERS), default=-1)
-    return path[:last + 1]
+def _container(path: tuple[tuple[str, str, int], ...], menus: set[int]) -> int:
+    """How many elements of the path lead down to its last container. Lists of
+    links are containers too; tables inside an article are not."""
+    last, inside = 0, False
+    for i, (tag, _, number) in enumerate(path, 1):
+        if number in menus or (tag in _CONTAINERS and not (inside and tag in _TABLE_TAGS)):
+            last = i
+        inside = inside or tag in _MAIN_TAGS
+    return last
+
+
+def _menus(stretches: list) -> set[int]:
+    """Numbers of the containers and lists whose text is mostly links."""
+    size, linked = defaultdict(int), defaultdict(int)
+    for path, _, text in stretches:
+        n = len(text.strip())
+        link = any(tag == "a" for tag, *_ in path)
+        for tag, _, number in path if n else ():
+            if tag in _CONTAINERS or tag in _LISTS:
+                size[number] += n
+                linked[number] += n * link
+    return {number for number, n in linked.items() if 2 * n > size[number]}
 
 
 def main_text(html: str | None, keep_from: float = 0.1) -> str:
     """The page's main text: blocks in page order, joined by one space."""
-    stretches = [(path, block, text) for path, block, text in _stretches(html or "")]
-    length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
+    stretches = _stretches(html or "")
+    menus = _menus(stretches)
+    length, marks, count = defaultdict(float), defaultdict(int), defaultdict(int)
+    elements, articles, headings, places = defaultdict(set), defaultdict(set), defaultdict(lambda: True), []
     for path, _, text in stretches:
+        last = _container(path, menus)
+        names = tuple(name for _, name, _ in path)
+        place = names[:last], bool(last) and path[last - 1][2] in menus
+        places.append(place)
         text = text.strip()
         if text:
-            length[path] += len(text)
-            marks[path] += len(_PUNCTUATION.findall(text))
-            count[path] += 1
-    fused: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, size in length.items():
+            link = "a" in names
+            length[place, names] += len(text) * (LINK_WEIGHT if link else 1)
+            marks[place, names] += 0 if link else len(_PUNCTUATION.findall(text))
+            count[place, names] += 1
+            elements[place].add(path[last - 1][2] if last else 0)
+            articles[place].update([number for tag, _, number in path if tag in _MAIN_TAGS][-1:])
+            headings[place] &= not _HEADINGS.isdisjoint(names)
+    ratio, fused = defaultdict(float), defaultdict(float)
+    for (place, names), size in length.items():
+        n = count[place, names]
         # smoothing: short paths, as of headings, gain from the text beside them
-        fused[_container(path)] += size / count[path] * (1 + marks[path] / count[path]) * count[path] ** 0.5
-    main = {c for c in fused if any(t.split()[0] in _MAIN_TAGS for t in c)}
-    best = max((fused[c] for c in main or fused), default=0.0)
-    kept = {c for c in fused if (c in main if main else fused[c] >= keep_from * best)}
-    out = []
-    for path, block, text in stretches:
-        if _container(path) in kept:
-            out.append((" " if block else "") + text)
+        each = size / n * (1 + marks[place, names] / n)
+        ratio[place] += each
+        fused[place] += each * (n / len(elements[place])) ** 0.5
+    for place, found in articles.items():
+        fused[place] *= 1 + 1 / len(found) if found else 1
+    best = max(fused, key=fused.get, default=((), False))
+    top = next((i for i, name in enumerate(best[0], 1) if name.split()[0] in _MAIN_TAGS), len(best[0]))
+
+    def keeps(place):
+        if fused[place] >= keep_from * fused[best]:
+            return True
+        beside = place[0][:top] == best[0][:top] and not place[1]
+        return beside and (headings[place] or ratio[place] >= min(keep_from * ratio[best], SHORT_SENTENCE))
+
+    kept = {place for place in fused if keeps(place)}
+    out = [(" " if block else "") + text for (_, block, text), place in zip(stretches, places) if place in kept]
     return _SPACE.sub(" ", unescape("".join(out))).strip()
 
 

@@ -20,6 +20,19 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("no tags at all") == "no tags at all"
 
 
+def test_main_text_is_chosen_by_its_ratios():
+    story = "".join(f"<p>The river rose again on day {i}, and the town, once more, moved its boats.</p>" for i in range(5))
+    teasers = "".join(f"<article><h3><a href=/{i}>Teaser {i}</a></h3><p>Read more here.</p></article>" for i in range(6))
+    text = main_text(f"<body><div>{story}</div>{teasers}</body>")
+    assert text.count("The river rose") == 5 and "Teaser" not in text and "Read more" not in text
+    # made up for the test: an advert and a list of links whose names tell nothing
+    text = main_text(f"""<article><header><h1>High water</h1></header><div class=k1><h2>By the bridge</h2></div>{story}
+      <div class=xq7><a href=/buy>Cheap boats, only today!</a></div><div class=xq8>Best boats in town</div>
+      <ul><li><a href=/1>Older floods</a><li><a href=/2>Weather</a></ul><ul><li>sandbags<li>pumps</ul>
+      <table><tr><td>3 m</table><section id=end><p>It fell on Sunday.</p></section></article>""")
+    assert text.startswith("High water By the bridge The river") and text.endswith("boats. sandbags pumps 3 m It fell on Sunday.")
+
+
 def test_odd_pages_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, None, None, "a"), (1, None, None, "a"), (2, "u", "", "b"), (None, "u", "<p", "c")],
                                   "page_id long, url string, html string, text string")
