@@ -24,8 +24,8 @@ GOOD_FROM = 0.3
 #: verdict, host and path of the rules for page addresses
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
-#: parts of host names that mark gambling, advert and pharmacy sites
-BLOCKED_NAMES = ["adult", "ads", "bets", "casino", "pills"]
+#: parts of host names that mark gambling, advert, pharmacy and spam sites
+BLOCKED_NAMES = ["adult", "ads", "bets", "casino", "pills", "spam"]
 
 
 def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +99,7 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_fluency(docs, train_masked_model(count_windows(docs, frequent), frequent), words)
 
 
-def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its address."""
-    return filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES, BLOCKED_NAMES)
+def page_url_verdicts(spark: SparkSession, tables_dir: str, blocked_hosts: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by its address. ``blocked_hosts`` is a block
+    list with a column ``host``; without one, only names tell unwanted hosts."""
+    return filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES, BLOCKED_NAMES, blocked_hosts=blocked_hosts)

@@ -90,21 +90,26 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _host_suffixes(host: Column) -> Column:
+    """The host and every domain above it."""
+    labels = F.split(host, r"\.")
+    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+
+
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_names: list[str],
-                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+                id_col: str = "page_id", url_col: str = "url", blocked_hosts: DataFrame | None = None) -> DataFrame:
     """(id_col, host, path, rule, verdict) for every row of ``pages``.
 
     ``rules`` are (verdict, host, path) and fit a host, its subdomains and all
     paths that start with theirs; the longest one decides. Where none fits,
+    the hosts in the column ``host`` of ``blocked_hosts``, their subdomains and
     hosts with one of ``blocked_names`` in a label are blocked and others
     allowed. Null URLs and URLs without ``://`` have an empty host and path,
     which no rule fits, and are allowed.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select(F.col(id_col), F.col(url_col).alias("url")).select(id_col, host.alias("host"), path.alias("path"))
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = _host_suffixes(F.col("host"))
     starts = [F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sorted({len(p) for _, _, p in rules})]
     keys = F.flatten(F.transform(suffixes, lambda s: F.array(*[F.concat(s, start) for start in starts])))
     asked = parsed.withColumn("keys", F.filter(keys, lambda k: k.isNotNull()) if rules else F.array().cast("array<string>"))
@@ -115,7 +120,12 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked_nam
     blocking = build_cascade(table.where("verdict = 'block'"), table)
     hosts = asked.groupBy(F.col("host").alias("key")).agg(F.count("*").alias("n"))
     names = "|".join(blocked_names)
-    spam = build_cascade(hosts.where(F.col("key").rlike(rf"(^|[.-])({names})([.-]|$)")) if names else hosts.limit(0), hosts)
+    listed = hosts.where(F.col("key").rlike(rf"(^|[.-])({names})([.-]|$)") if names else F.lit(False)).select("key")
+    if blocked_hosts is not None:
+        known = blocked_hosts.select(F.translate(F.trim("host"), _UPPER, _LOWER).alias("suffix")).where("suffix != ''")
+        listed = listed.union(hosts.select("key", F.explode(_host_suffixes(F.col("key"))).alias("suffix"))
+                              .join(known, "suffix", "left_semi").select("key"))
+    spam = build_cascade(listed, hosts)
 
     fitting = F.filter("keys", ruled.contains)
     longest = F.array_max(F.transform(fitting, lambda k: F.struct(F.length(k).alias("n"), k.alias("key"))))

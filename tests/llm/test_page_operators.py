@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from ragweave.llm.html_text import extract_main_text, main_text
+from ragweave.llm.jobs import page_url_verdicts
 from ragweave.llm.revisits import resolve_revisits
 from ragweave.llm.url_filter import build_cascade, filter_urls
 
@@ -61,6 +62,16 @@ def test_longest_rule_decides(spark):
                    ("", "", None, "allow"), ("", "", None, "allow"), ("casino-x.test", "/", None, "block"), ("shop.test", "", None, "allow")]
 
 
+def test_listed_hosts_are_blocked_with_their_subdomains(spark, tmp_path):
+    # made-up hosts
+    urls = ["http://www.spam-farm.example.org/a", "http://m.plain.test/", "http://plain.test/x", "http://notplain.test/", "http://test/", None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = lambda *hosts: [r["verdict"] for r in page_url_verdicts(spark, str(tmp_path), *hosts).orderBy("page_id").collect()]
+    assert verdicts() == ["block"] + ["allow"] * 5
+    listed = spark.createDataFrame([("Plain.test",), ("plain.test",), ("",), (None,)], "host string")
+    assert verdicts(listed) == ["block"] * 3 + ["allow"] * 3
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rng, rows = random.Random(2), []
     urls = ["http://www.Hot.test/", "https://hot.test:443/#top", "http://b.test/x?b=2&a=1", "http://b.test/x?a=1&utm_s=q&b=2", None]
