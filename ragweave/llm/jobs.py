@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragweave.llm import near_duplicates as near
+from ragweave.llm.credentials import find_secrets
 from ragweave.llm.decontamination import benchmark_matches
 from ragweave.llm.html_text import extract_main_text
 from ragweave.llm.labels import id_remainder, labelled_sample
@@ -15,6 +16,7 @@ from ragweave.llm.language_model import count_windows, count_words, frequent_wor
 from ragweave.llm.packing import pack_documents
 from ragweave.llm.quality import score_quality, train_quality
 from ragweave.llm.repetition import measure_repetition, repetition_verdict
+from ragweave.llm.source_divergence import source_divergence
 from ragweave.llm.toxicity import score_toxicity, train_toxicity
 from ragweave.llm.url_filter import filter_urls
 from ragweave.session import read_table
@@ -103,3 +105,22 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str, blocked_hosts: DataF
     """Allow or block every page by its address. ``blocked_hosts`` is a block
     list with a column ``host``; without one, only names tell unwanted hosts."""
     return filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES, BLOCKED_NAMES, blocked_hosts=blocked_hosts)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, as places without their texts; weak parts
+    only where they complete a credential."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed("strong"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def language_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
