@@ -55,7 +55,9 @@ def test_divergence_matches_exact_counts(spark, monkeypatch):
     table = spark.createDataFrame(docs, SCHEMA).repartition(3)
     assert {tuple(r) for r in sd.source_divergence(table).collect()} == expected
     monkeypatch.setattr(sd, "BLOCK_TERMS", 7)
-    monkeypatch.setattr(sd, "HELD_ENTRIES", 100)
+    monkeypatch.setattr(sd, "HELD_TERMS", 100)
+    monkeypatch.setattr(sd, "SLICE_BYTES", 50)
+    monkeypatch.setattr(sd, "LANGS_PER_PASS", 3)
     rows = sd.source_divergence(table).collect()
     assert {tuple(r) for r in rows} == expected and len(rows) == len(expected)
     assert {r[0] for r in expected} == {"en", "12", "", "fr"}
