@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 from ragweave.llm.html_text import extract_main_text, main_text
 from ragweave.llm.jobs import page_url_verdicts
@@ -98,3 +99,25 @@ def test_revisits_take_the_latest_earlier_response(spark):
         assert got[i]["body"] == (source[5] if same else None)
         if same:
             assert got[i]["headers"]["date"] == str(i)
+
+
+def test_names_do_not_remove_text_of_an_article():
+    story = "".join(f"<p>The river rose again on day {i}, and the town, once more, moved its boats.</p>" for i in range(5))
+    parts = {"Search": '<h2 id="search">Search</h2>', "Guilds ran the docks.": '<p class="social-history">Guilds ran the docks.</p>',
+             "Pilots steer by the stars.": '<section id="navigation"><p>Pilots steer by the stars.</p></section>'}
+    for words, part in parts.items():
+        assert words in main_text(f"<article>{story}{part}{story}</article>")
+    comment = "<p>I was there, and I saw it, with my own eyes; what a day, what a night!</p>" * 9
+    for name in ("comments", "comment-list", "reader-comments x"):
+        assert "eyes" not in main_text(f"<article>{story}<div class='{name}'><div>{comment}</div></div></article>")
+    assert main_text("<article><p title=it's>One</p><p>isn't two</p></article>") == "One isn't two"
+
+
+def test_long_odd_pages_take_seconds():
+    started = time.monotonic()
+    assert main_text("<div>x" * 100_000 + " end").endswith("x end")
+    assert main_text("<b " * 100_000) == ""
+    assert main_text("<b>x" * 100_000).count("x") == 100_000
+    assert main_text("text <! " * 100_000).startswith("text")
+    assert main_text("</i><p>a" * 100_000).count("a") == 100_000
+    assert time.monotonic() - started < 60
