@@ -143,18 +143,21 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int = SHINGLE_WORDS
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """(id, n_shingles, component_id) for every row of ``docs``.
+    """(id, n_shingles, component_id, print, is_first) for every row of ``docs``.
 
     ``component_id`` is the smallest id that a row reaches over links between
     similar texts, itself included. Null and blank texts have no shingles and
     link with nothing, not even each other. Repeated rows and ids are kept;
-    rows that share an id share a component. A row with a null id is kept with
-    a null component. Other columns of ``docs`` play no part.
+    rows that share an id and a text share a component. A row with a null id takes
+    part like any other; its component is null where no row of its group has an id.
+    ``print`` is a hash of the text, and ``is_first`` marks one (id, print) of each
+    group, the smallest, and every row without shingles: the rows to keep if one text
+    of each group is to stay. Other columns of ``docs`` play no part.
     """
     with short_lived_shuffles(docs.sparkSession):
         signed, groups = _groups(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                                  words, min_percent)
-    labelled = (signed.select("id", "n_shingles", "class")
+    labelled = (signed.select("id", "n_shingles", "class", "print")
                 .join(groups.withColumnRenamed("node", "class"), "class", "left")
                 .withColumn("component", F.coalesce("component", "class")))
     return _smallest_ids(labelled)
@@ -173,9 +176,11 @@ def _groups(source: DataFrame, words: int, min_percent: int) -> tuple[DataFrame,
     shared = stored(postings.drop("novelty").join(shared, "token").dropDuplicates(["token", "class"]), "near_duplicates")
 
     members = signed.join(shared.select("class").distinct(), "class", "left_semi")
-    chosen = members.groupBy("class").agg(F.min(F.struct("id", "print")).alias("row")).select("class", "row.*")
-    texts = stored(source.withColumn("print", F.xxhash64("text")).join(chosen, ["id", "print"])
-                   .dropDuplicates(["id", "print"]).select("class", "text"), "near_duplicates")
+    # rows without an id go by their text's hash here
+    named = F.coalesce("id", "print").alias("name")
+    chosen = members.groupBy("class").agg(F.min(F.struct(named, "print")).alias("row")).select("class", "row.*")
+    texts = stored(source.withColumn("print", F.xxhash64("text")).select(named, "print", "text").join(chosen, ["name", "print"])
+                   .dropDuplicates(["name", "print"]).select("class", "text"), "near_duplicates")
 
     nearest = (shared.where("class <> hub").groupBy("class", "hub", "hub_novelty").agg(F.count("*").alias("n"))
                .groupBy("class").agg(F.max_by("hub", F.struct("n", -F.col("hub_novelty"), "hub")).alias("hub")))
@@ -209,7 +214,9 @@ def _groups(source: DataFrame, words: int, min_percent: int) -> tuple[DataFrame,
 
 
 def _smallest_ids(labelled: DataFrame) -> DataFrame:
-    """Name each group after its smallest document id."""
-    least = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
-    return (labelled.join(least, "component", "left")
-            .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    """Name each group after its smallest document id, and mark its first row."""
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "print")
+    first = labelled.where("component is not null").groupBy("component").agg(F.min(row).alias("first"))
+    return (labelled.join(first, "component", "left")
+            .select("id", "n_shingles", F.coalesce("first.id", "id").alias("component_id"), "print",
+                    (F.col("first").isNull() | F.col("first").eqNullSafe(row)).alias("is_first")))

@@ -36,17 +36,17 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer's JSON file. Its special tokens are
-    left out: their names in a text are ordinary text. In these vocabularies a
-    token's id is also its rank among the merges."""
+    """The byte-level BPE of a tokenizer's JSON file. In these vocabularies a
+    token's id is also its rank among the merges. Names of special tokens in a
+    text stand for those tokens, as in the tokenizer itself."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     # bytes that do not print are written as the characters from 256 on
     printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
     names = {chr(b): b for b in printing} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printing)))}
     ranks = {bytes(names[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class TextTokens:
@@ -59,6 +59,9 @@ class TextTokens:
 
     def __init__(self, path: str, bits: int = 20):
         self.encoding = byte_level_encoding(path)
+        names = [re.escape(name.encode()) for name in self.encoding.special_tokens_set]
+        #: texts with these are tokenized whole
+        self.whole = re.compile(b"|".join([_WIDE_SPACE.pattern, *names]))
         self.bytes_of = np.zeros(self.encoding.n_vocab, dtype=np.int64)
         for token in self.encoding.token_byte_values():
             self.bytes_of[self.encoding.encode_single_token(token)] = len(token)
@@ -126,8 +129,9 @@ class TextTokens:
         units[1:] += np.searchsorted(tails, np.arange(len(part)), "right")
         bounds = ends_at[units]
         out = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        for row in {int(np.searchsorted(part.rows, m.start(), "right")) - 1 for m in _WIDE_SPACE.finditer(raw)}:
-            out[row] = self._encode(raw[part.rows[row]:part.rows[row + 1]].decode("utf-8", "replace"))
+        for row in {int(np.searchsorted(part.rows, m.start(), "right")) - 1 for m in self.whole.finditer(raw)}:
+            text = raw[part.rows[row]:part.rows[row + 1]].decode("utf-8", "replace")
+            out[row] = self.encoding.encode_to_numpy(text, allowed_special="all")
         return out
 
 
