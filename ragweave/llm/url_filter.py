@@ -19,7 +19,8 @@ from ragweave.session import checkpoint
 
 BITS_PER_KEY = 10
 HASHES = 4
-MAX_BITS = 1 << 26
+#: bytes of a filter that reach the driver in one row
+ROW_BYTES = 8192
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -36,7 +37,7 @@ class BloomFilter:
         found = F.lit(True)
         for place in _places(key, self.bits, self.level):
             byte = F.conv(F.hex(F.substring(table, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-            found = found & (F.getbit(byte, (place % 8).cast("int")) == 1)
+            found = found & (F.getbit(byte, (7 - place % 8).cast("int")) == 1)
         return found
 
 
@@ -45,17 +46,21 @@ def _places(key: Column, bits: int, level: int) -> list[Column]:
 
 
 def bloom_filter(keys: DataFrame, level: int) -> BloomFilter:
-    """A filter over the column ``key``. Its size follows the number of keys
-    up to ``MAX_BITS``; beyond that it makes more mistakes, which the next
-    levels correct."""
-    bits = min(max(64, -(-keys.count() * BITS_PER_KEY // 8) * 8), MAX_BITS)
-    rows = (keys.select(F.explode(F.array(*_places(F.col("key"), bits, level))).alias("place"))
-            .groupBy(F.floor(F.col("place") / 8).alias("byte"))
-            .agg(F.bit_or(F.pow(F.lit(2), F.col("place") % 8).cast("int")).alias("value")).collect())
-    table = bytearray(bits // 8)
-    for row in rows:
-        table[row["byte"]] = row["value"]
-    return BloomFilter(base64.b64encode(bytes(table)).decode(), bits, level)
+    """A filter over the column ``key``. Its size follows the number of keys,
+    so that every level passes on a few hundredths of what it is asked."""
+    bits = -(-max(keys.count() * BITS_PER_KEY, 64) // 64) * 64
+    words = (keys.select(F.explode(F.array(*_places(F.col("key"), bits, level))).alias("place"))
+             .groupBy(F.floor(F.col("place") / 64).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (63 - F.col("place") % 64).cast("int"))).alias("value")))
+    row = F.floor(F.col("word") * 8 / ROW_BYTES)
+    per_row = ROW_BYTES // 8
+    rows = (words.groupBy(row.alias("row")).agg(F.map_from_entries(F.collect_list(F.struct(F.col("word") % per_row, "value"))).alias("values"))
+            .select("row", F.array_join(F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)), lambda i: F.lpad(
+                F.hex(F.coalesce(F.try_element_at("values", i.cast("long")), F.lit(0).cast("long"))), 16, "0")), "").alias("hex")).collect())
+    table = bytearray(-(-bits // 8 // ROW_BYTES) * ROW_BYTES)
+    for part in rows:
+        table[part["row"] * ROW_BYTES:(part["row"] + 1) * ROW_BYTES] = bytes.fromhex(part["hex"])
+    return BloomFilter(base64.b64encode(bytes(table[:bits // 8])).decode(), bits, level)
 
 
 @dataclass
@@ -85,7 +90,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> FilterCascade:
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both empty without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring({0}, instr({0}, '://') + 3)".format("`url`"))).otherwise("")
+    start = F.instr(url, "://")
+    rest = F.when(start > 0, F.substring(url, start + 3, F.length(url))).otherwise("")
     host = F.translate(F.regexp_extract(rest, r"^([^/?#]*)", 1), _UPPER, _LOWER)
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 

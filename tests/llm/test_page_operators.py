@@ -7,7 +7,7 @@ import time
 from ragweave.llm.html_text import extract_main_text, main_text
 from ragweave.llm.jobs import page_url_verdicts
 from ragweave.llm.revisits import resolve_revisits
-from ragweave.llm.url_filter import build_cascade, filter_urls
+from ragweave.llm.url_filter import bloom_filter, build_cascade, filter_urls
 
 
 def test_main_text_leaves_out_what_surrounds_the_article():
@@ -42,6 +42,14 @@ def test_odd_pages_give_empty_texts(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_filters_hold_their_keys(spark):
+    keys = spark.range(30_000).selectExpr("concat('k', id) key")
+    made = bloom_filter(keys, 3)
+    assert made.bits >= 300_000 and keys.where(made.holds(keys["key"])).count() == 30_000
+    others = spark.range(10_000).selectExpr("concat('x', id) key")
+    assert others.where(made.holds(others["key"])).count() < 500
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(20_000).selectExpr("concat('k', id) key")
     listed = universe.where("hash(key) % 10 = 0")
