@@ -2,7 +2,7 @@
 
 Set cosine, ``|A ∩ B| / sqrt(|A| |B|)`` over sets of tokens or hashed
 features, ranks every document for every query, zero scores included, so
-an exact top-k has to look at every (query, document) pair. Materialising
+an exact top-k may have to look at every (query, document) pair. Materialising
 those pairs as join rows (one row per shared feature) costs far more than
 scoring them: on a corpus with a small working vocabulary nearly every
 pair shares a few common words.
@@ -18,6 +18,11 @@ query leave the task. The final top-k per query merges at most
 ``k * #document blocks`` rows and is planned as a partial
 ``WindowGroupLimit`` before its shuffle.
 
+Larger document sets are cut into blocks of similar feature counts, and the
+features that a query shares with a block bound the scores in it. Queries are scored in
+their most promising blocks first; blocks that cannot reach the k-th score
+found there are never scored.
+
 Scores are rounded half-up to 6 decimals the way Spark's ``round`` does,
 and ties go to the smaller document key.
 """
@@ -34,10 +39,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ragweave.functions.text import token_set
+from ragweave.session import checkpoint, stored
 
 # Rows per block on each side of a scoring task.
 BLOCK_DOCS = 4096
 BLOCK_QUERIES = 1024
+# Document blocks from which on it pays to rule some out first.
+PRUNE_FROM = 8
 # Queries whose counts are accumulated at once inside a task.
 _SLICE = 128
 
@@ -142,6 +150,77 @@ def _blocks(df: DataFrame, size: int) -> int:
     return max(1, -(-df.count() // size))
 
 
+def _score_pairs(queries: DataFrame, docs: DataFrame, k: int, qid: str, doc_keys: list[str], carry: list[str]) -> DataFrame:
+    """The k best documents per query and document block. ``queries`` has a
+    row per block to search (``_qb, _db``); blocks of documents go only to the
+    query blocks that ask for them."""
+    out_cols = [qid, *doc_keys, "score", *carry]
+    schema = StructType([queries.schema[qid]] + [docs.schema[c] for c in doc_keys]
+                        + [StructField("score", DoubleType())] + [docs.schema[c] for c in carry])
+    asked = queries.select(F.col("_qb").alias("_to"), F.col("_db").alias("_from")).distinct()
+    sent = docs.join(asked, docs["_db"] == asked["_from"]).select(*docs.columns, F.col("_to").alias("_qb"))
+    return (queries.groupBy("_qb", "_db").cogroup(sent.groupBy("_qb", "_db"))
+            .applyInPandas(_block_scorer(k, qid, doc_keys, carry, out_cols), schema))
+
+
+def _size_blocks(docs: DataFrame, n: int) -> DataFrame:
+    """``docs`` in ``n`` blocks ``_db`` of similar feature counts ``_n``, stored,
+    as later steps must see the same blocks."""
+    size = F.coalesce(F.size("_f"), F.lit(0))
+    keys = [c for c in docs.columns if c != "_f"]
+    return stored(docs.withColumn("_n", F.greatest(size, F.lit(0))).repartitionByRange(n, "_n", F.xxhash64(*keys))
+                  .withColumn("_db", F.spark_partition_id()), "set_topk")
+
+
+def reachable_blocks(queries: DataFrame, docs: DataFrame, qid: str, common_from: float = 0.25) -> tuple[DataFrame, DataFrame]:
+    """Upper bounds on the score that a block of documents can reach.
+
+    ``queries`` has ``qid, _f, _n``, ``docs`` has ``_f, _n, _db``. A document
+    of b features that shares at most c of a query's n features scores at most
+    min(c, b) / sqrt(n * b). Returns (qid, _db, _best) for the blocks that hold some of the
+    query's rarer features, and (qid, _n, _common, _db, _least) for all others:
+    only the ``_common`` features in more than ``common_from`` of all blocks can match
+    there, and ``_least`` is the block's smallest feature count.
+    """
+    sizes = docs.groupBy("_db").agg(F.min("_n").alias("_least"), F.max("_n").alias("_most"))
+    held = docs.select("_db", F.explode("_f").alias("_t")).distinct()
+    spread = held.groupBy("_t").agg(F.count("*").alias("_blocks"))
+    n_blocks = sizes.count()
+    asked = queries.select(qid, "_n", F.explode("_f").alias("_t")).join(spread, "_t")
+    is_common = F.col("_blocks") > common_from * n_blocks
+    common = asked.where(is_common).groupBy(qid).agg(F.count("*").alias("_common"))
+    known = queries.select(qid, "_n").join(common, qid, "left").withColumn("_common", F.coalesce("_common", F.lit(0)))
+    rare = (asked.where(~is_common).select(qid, "_t").join(held, "_t").groupBy(qid, "_db").agg(F.count("*").alias("_rare"))
+            .join(known, qid).join(F.broadcast(sizes), "_db"))
+    shared = F.col("_rare") + F.col("_common")
+    fits = F.greatest(F.least(shared, "_most"), "_least")
+    best = F.least(shared, fits) / F.sqrt(F.col("_n").cast("double") * F.greatest(fits, F.lit(1)))
+    return rare.select(qid, "_db", best.alias("_best")), known
+
+
+def _pruned_topk(q: DataFrame, docs: DataFrame, k: int, n_db: int, qid: str, doc_keys: list[str], carry: list[str]) -> DataFrame:
+    """Candidates that hold the exact top k: the k most promising blocks of
+    each query first, then every block that can still reach its k-th score."""
+    docs = _size_blocks(docs, n_db)
+    q = checkpoint(q.withColumn("_n", F.greatest(F.coalesce(F.size("_f"), F.lit(0)), F.lit(0))))
+    rare, known = reachable_blocks(q, docs, qid)
+    rare, known = checkpoint(rare), checkpoint(known)
+    sizes = docs.groupBy("_db").agg(F.min("_n").alias("_least"))
+    place = F.row_number().over(Window.partitionBy(qid).orderBy(F.desc("_best"), "_db"))
+    first = checkpoint(rare.withColumn("_place", place).where(F.col("_place") <= k).select(qid, "_db"))
+    found = checkpoint(_score_pairs(q.join(first, qid), docs.drop("_n"), k, qid, doc_keys, carry))
+    rank = F.row_number().over(Window.partitionBy(qid).orderBy(F.desc("score")))
+    reached = (found.withColumn("_rank", rank).where(F.col("_rank") == k).select(qid, (F.col("score") - 1e-6).alias("_kth")))
+    asked = known.join(reached, qid, "left").withColumn("_kth", F.coalesce("_kth", F.lit(0.0)))
+    # a block without rarer features reaches common / sqrt(n * least) at most
+    limit = F.when(F.col("_kth") > 0, F.col("_common") * F.col("_common") / (F.col("_n") * F.col("_kth") * F.col("_kth")))
+    others = (asked.withColumn("_limit", limit).join(F.broadcast(sizes), F.col("_limit").isNull() | (F.col("_least") <= F.col("_limit")))
+              .select(qid, "_db"))
+    rest = (rare.join(asked.select(qid, "_kth"), qid).where("_best >= _kth").select(qid, "_db").union(others).distinct()
+            .join(first, [qid, "_db"], "left_anti"))
+    return found.unionByName(_score_pairs(q.join(rest, qid), docs.drop("_n"), k, qid, doc_keys, carry))
+
+
 def set_topk(queries: DataFrame, docs: DataFrame, k: int,
              qid: str = "qid", q_feats: str = "features",
              doc_keys: Sequence[str] = ("key",), d_feats: str = "features",
@@ -154,25 +233,20 @@ def set_topk(queries: DataFrame, docs: DataFrame, k: int,
     empty). Returns ``qid, rank, *doc_keys, score, *carry`` with
     ``min(k, #docs)`` rows per query, ordered by score descending, then the
     document keys ascending; ``carry`` are document columns passed through
-    to the hits.
+    to the hits. From ``PRUNE_FROM`` blocks of documents on, blocks that cannot
+    reach a query's k-th score are skipped.
     """
     doc_keys = list(doc_keys)
     carry = [c for c in carry if c not in doc_keys]
     n_qb = _blocks(queries, block_queries)
     n_db = _blocks(docs, block_docs)
-    q = (queries.select(qid, F.col(q_feats).alias("_f"),
-                        F.pmod(F.xxhash64(qid), F.lit(n_qb)).cast("int").alias("_qb"))
-         .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(n_db - 1)))))
-    d = (docs.select(*doc_keys, *carry, F.col(d_feats).alias("_f"),
-                     F.pmod(F.xxhash64(*doc_keys), F.lit(n_db)).cast("int").alias("_db"))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
-    out_cols = [qid, *doc_keys, "score", *carry]
-    schema = StructType([queries.schema[qid]]
-                        + [docs.schema[c] for c in doc_keys]
-                        + [StructField("score", DoubleType())]
-                        + [docs.schema[c] for c in carry])
-    best = (q.groupBy("_qb", "_db").cogroup(d.groupBy("_qb", "_db"))
-            .applyInPandas(_block_scorer(k, qid, doc_keys, carry, out_cols), schema))
+    q = queries.select(qid, F.col(q_feats).alias("_f"), F.pmod(F.xxhash64(qid), F.lit(n_qb)).cast("int").alias("_qb"))
+    d = docs.select(*doc_keys, *carry, F.col(d_feats).alias("_f"))
+    if n_db >= PRUNE_FROM:
+        best = _pruned_topk(q, d, k, n_db, qid, doc_keys, carry)
+    else:
+        best = _score_pairs(q.withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(n_db - 1)))),
+                            d.withColumn("_db", F.pmod(F.xxhash64(*doc_keys), F.lit(n_db)).cast("int")), k, qid, doc_keys, carry)
     order = [F.col("score").desc()] + [F.col(c).asc() for c in doc_keys]
     return (best.withColumn("rank", F.row_number().over(
                 Window.partitionBy(qid).orderBy(*order)))

@@ -74,7 +74,7 @@ def test_sync_embeds_only_changed_text(spark, scratch):
     synced = PI.sync_vector_index(spark, d, emb, root=f"{scratch}/ix")
     rebuilt = IX.build_index(PI.current_chunks(spark, d), emb).select(*IX.INDEX_COLUMNS)
     assert sorted(spark_rows(synced), key=repr) == sorted(spark_rows(rebuilt), key=repr)
-    lengths = PI.vector_lengths(synced).collect()
+    lengths = synced.select(F.size("embedding").alias("n")).distinct().collect()
     assert [r.n for r in lengths] == [32]
 
 
