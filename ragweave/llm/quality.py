@@ -99,7 +99,7 @@ def train_quality(sample: pd.DataFrame, hidden: int = 32, steps: int = 800, batc
     bags, labels = [], []
     if len(sample):
         row = 0
-        for part in text_slices(pa.array(sample["text"], pa.string())):
+        for part in text_slices(pa.array(sample["text"], pa.string()), slice_bytes=1 << 17):
             x, bounds = encode_passages(part)
             for a, b in zip(bounds[:-1], bounds[1:]):
                 if b > a:

@@ -41,7 +41,7 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 def _power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1), kept for the life of the worker."""
     if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        steps = np.full(max(1 << (n - 1).bit_length(), 1 << 16), base, dtype=np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return _powers[base][:n]

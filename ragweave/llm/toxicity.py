@@ -102,12 +102,16 @@ class ToxicityModel:
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Linear SVM with squared hinge loss, by Newton steps on its margin set."""
-    x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)]).astype(np.float64)
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(30):
-        inside = y * (x @ w) < 1
-        a = x[inside] * cost[inside, None]
-        step = np.linalg.solve(a.T @ x[inside] + ridge * np.eye(len(w)), a.T @ y[inside])
+        square, target = ridge * np.eye(len(w)), np.zeros(len(w))
+        for k in range(0, len(x), 1024):  # some rows at a time, as this runs beside Spark's driver
+            part = np.hstack([x[k:k + 1024], np.ones((len(x[k:k + 1024]), 1))]).astype(np.float64)
+            inside = y[k:k + 1024] * (part @ w) < 1
+            weighed = part[inside] * cost[k:k + 1024][inside, None]
+            square += weighed.T @ part[inside]
+            target += weighed.T @ y[k:k + 1024][inside]
+        step = np.linalg.solve(square, target)
         if np.allclose(step, w, atol=1e-6):
             break
         w = step
@@ -180,9 +184,10 @@ def train_toxicity(sample: pd.DataFrame, landmarks: int = 128, rounds: int = 4,
         use = np.concatenate([chosen, np.setdiff1d(np.union1d(hard, background), chosen)])
         y = np.where(np.arange(len(use)) < len(chosen), 1.0, -1.0)
         cost = np.concatenate([np.minimum(times, 20), np.ones(len(use) - len(chosen))])
-        w = _fit_svm(_features([words[i] for i in use], table) @ project, y, cost)
+        x = np.concatenate([_features([words[i] for i in use[k:k + 2000]], table) @ project for k in range(0, len(use), 2000)])
+        w = _fit_svm(x, y, cost)
         folded = (table @ (project @ w[:-1].astype(np.float32))).astype(np.float32)
-        score = np.concatenate([_features(words[k:k + 50_000], folded) for k in range(0, len(words), 50_000)])
+        score = np.concatenate([_features(words[k:k + 10_000], folded) for k in range(0, len(words), 10_000)])
         score += np.float32(w[-1])
     bag, worst = bag_best(score)
     slope, offset = _logistic(score[worst].astype(np.float64), labels[bag])
