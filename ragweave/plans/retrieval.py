@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragweave.functions.text import normal_question
+from ragweave.functions.text import token_set as tokens
 from ragweave.operators import serving as SV
 from ragweave.operators.corpus import chunk_documents
 from ragweave.operators.retrieval import collect_context as nest_context
 from ragweave.operators.retrieval import similarity_search, text_topk
 from ragweave.plans.corpus import CHUNK_TABLE_SQL, CURRENT_CHUNKS_SQL, chunk_table, current_chunks
 from ragweave.plans.sqltext import collapse, token_set, topk, trim
-from ragweave.session import read_table
+from ragweave.session import checkpoint, read_table
 
 # Cutting documents into 1000-character chunks overlapping by 200.
 CHUNK_DOCUMENTS_SQL = """
@@ -212,51 +213,50 @@ FROM nrel n JOIN h USING (item_id) GROUP BY n.item_id, n.n_relevant
 """
 
 
-def relevant_documents(bench: DataFrame, docs: DataFrame) -> DataFrame:
+def relevant_documents(bench: DataFrame, docs: DataFrame, block_items: int = 10_000) -> DataFrame:
     """(item_id, doc_id) pairs where the document contains the passage
     verbatim.
 
     A substring test has no join key, so candidates come from an equi-join
-    on the passage's rarest token against the documents' token postings:
-    a document containing the passage contains every token of it. Each
-    candidate pair is then checked exactly with ``contains``.
+    on the passage's rarest token against the documents' token postings. The
+    first and last token may be cut off words, so only those between them
+    count: a document that contains the passage has each of them whole. Every
+    candidate pair is then checked exactly. Passages without such a token are
+    short or hold no words; all documents are searched for these, ``block_items``
+    passages at a time.
     """
-    from ragweave.functions.text import token_set as tset
-    dt = docs.select("doc_id", F.explode(tset(F.col("text"))).alias("tok"))
-    df_tok = dt.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    bt = (bench.select("item_id", F.explode(tset(F.col("text"))).alias("tok"))
-          .join(df_tok, "tok"))
-    rarest = bt.groupBy("item_id").agg(F.min(F.struct("df", "tok")).alias("r")).select(
-        "item_id", F.col("r.tok").alias("tok"))
-    cand = rarest.join(dt, "tok").select("item_id", "doc_id").distinct()
-    full = (cand.join(bench.select("item_id", F.col("text").alias("passage")), "item_id")
-            .join(docs.select("doc_id", "text"), "doc_id")
-            .filter(F.contains(F.col("text"), F.col("passage"))))
-    # Passages without any token are matched by a direct substring test
-    # over the documents; they are checked against every document only when
-    # such passages exist.
-    return full.select("item_id", "doc_id")
+    inner = F.regexp_replace("text", r"^[\p{L}\p{N}]+|[\p{L}\p{N}]+$", "")
+    items = bench.where("text is not null").select("item_id", F.col("text").alias("passage"), tokens(inner).alias("inner"))
+    texts = docs.select("doc_id", "text")
+    dt = docs.select("doc_id", F.explode(tokens(F.col("text"))).alias("tok"))
+    asked = items.select("item_id", F.explode("inner").alias("tok"))
+    df_tok = dt.join(asked.select("tok").distinct(), "tok", "left_semi").groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    # a token that no document has rules the passage out
+    rarest = (asked.join(df_tok, "tok", "left").groupBy("item_id")
+              .agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "tok")).alias("r")).select("item_id", "r.tok"))
+    found = (rarest.join(dt, "tok").select("item_id", "doc_id").distinct().join(items.drop("inner"), "item_id").join(texts, "doc_id")
+             .where(F.contains("text", "passage")).select("item_id", "doc_id"))
+    others = items.where(F.size("inner") == 0).select("item_id", "passage")
+    blocks = -(-others.count() // block_items)
+    for number in range(blocks):
+        block = others.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number)
+        found = found.unionByName(texts.join(F.broadcast(block), F.contains("text", "passage")).select("item_id", "doc_id"))
+    return found.distinct()
 
 
 def benchmark_retrieval_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark retrieval scored against documents containing the passage."""
-    bench = read_table(spark, tables_dir, "benchmark")
-    docs = read_table(spark, tables_dir, "documents")
-    rel = relevant_documents(bench, docs)
-    rel_lists = rel.groupBy("item_id").agg(F.collect_set("doc_id").alias("relevant"))
-    hits = retrieve_topk_benchmark(spark, tables_dir)
-    ranked = hits.groupBy("item_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "doc_id"))).alias("h"))
-    j = rel_lists.join(ranked, "item_id").withColumn(
-        "docs", F.transform("h", lambda x: x["doc_id"]))
-    n_rel = F.size("relevant")
-    got = F.array_distinct("docs")
-    hit = F.size(F.array_intersect("relevant", got))
-    first = F.array_position(F.transform("docs", lambda d: F.array_contains("relevant", d)),
-                             F.lit(True))
-    return j.select("item_id", n_rel.cast("bigint").alias("n_relevant"),
-                    (hit / n_rel).alias("recall_at_k"), (hit / F.size(got)).alias("precision_at_k"),
-                    F.when(first > 0, 1.0 / first).otherwise(0.0).alias("reciprocal_rank"))
+    relevant = checkpoint(relevant_documents(read_table(spark, tables_dir, "benchmark"), read_table(spark, tables_dir, "documents")))
+    counts = relevant.groupBy("item_id").agg(F.count("*").alias("n_relevant"))
+    hits = (retrieve_topk_benchmark(spark, tables_dir).select("item_id", "rank", "doc_id")
+            .join(relevant.withColumn("hit", F.lit(True)), ["item_id", "doc_id"], "left"))
+    # at most k rows an item
+    scored = hits.groupBy("item_id").agg(
+        F.countDistinct("doc_id").alias("n_docs"), F.countDistinct(F.when(F.col("hit"), F.col("doc_id"))).alias("n_hits"),
+        F.min(F.when(F.col("hit"), F.col("rank"))).alias("first"))
+    return counts.join(scored, "item_id").select(
+        "item_id", "n_relevant", (F.col("n_hits") / F.col("n_relevant")).alias("recall_at_k"),
+        (F.col("n_hits") / F.col("n_docs")).alias("precision_at_k"), F.coalesce(1.0 / F.col("first"), F.lit(0.0)).alias("reciprocal_rank"))
 
 
 UNCITED_PAGES_SQL = f"""

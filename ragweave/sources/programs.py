@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, MapType, StringType,
                                StructField, StructType, TimestampType)
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -101,3 +101,30 @@ def read_programs(spark: SparkSession, path: str) -> DataFrame:
              .option("timestampFormat", TS_FORMAT)
              .json(path))
     return from_saved_layout(saved)
+
+
+#: a tuned program as its optimiser saves it: no identity, and versions as an object
+PROGRAM_FILE_SCHEMA = StructType([
+    SAVED_PROGRAM_SCHEMA["retriever"],
+    StructField("response_generator", StructType([
+        StructField("demos", ArrayType(DEMO)),
+        StructField("signature", StructType([StructField("instructions", StringType()), StructField("fields", ArrayType(FIELD))])),
+    ])),
+    StructField("metadata", StructType([StructField("dependency_versions", MapType(StringType(), StringType()))])),
+])
+
+
+def load_program_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load programs as their optimiser saved them, one file each.
+
+    ``program_id`` comes from the file name: the number before ``.json``, or for
+    other names a hash of the name. Versions become a list of packages in
+    alphabetical order. Further keys are ignored, missing ones read as null.
+    """
+    name = F.regexp_replace("_metadata.file_name", r"\.json$", "")
+    versions = F.transform(F.array_sort(F.map_entries("metadata.dependency_versions")),
+                           lambda e: F.struct(e["key"].alias("package"), e["value"].alias("version")))
+    return spark.read.schema(PROGRAM_FILE_SCHEMA).option("multiLine", "true").json(path).select(
+        F.coalesce(name.try_cast("long"), F.abs(F.xxhash64(name))).alias("program_id"),
+        F.col("retriever.k").alias("k"), "response_generator.signature.instructions", "response_generator.signature.fields",
+        "response_generator.demos", versions.alias("dependency_versions"))
