@@ -19,8 +19,6 @@ from ragweave.session import checkpoint
 
 BITS_PER_KEY = 10
 HASHES = 4
-#: bytes of a filter that reach the driver in one row
-ROW_BYTES = 8192
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,16 +49,11 @@ def bloom_filter(keys: DataFrame, level: int) -> BloomFilter:
     bits = -(-max(keys.count() * BITS_PER_KEY, 64) // 64) * 64
     words = (keys.select(F.explode(F.array(*_places(F.col("key"), bits, level))).alias("place"))
              .groupBy(F.floor(F.col("place") / 64).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (63 - F.col("place") % 64).cast("int"))).alias("value")))
-    row = F.floor(F.col("word") * 8 / ROW_BYTES)
-    per_row = ROW_BYTES // 8
-    rows = (words.groupBy(row.alias("row")).agg(F.map_from_entries(F.collect_list(F.struct(F.col("word") % per_row, "value"))).alias("values"))
-            .select("row", F.array_join(F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)), lambda i: F.lpad(
-                F.hex(F.coalesce(F.try_element_at("values", i.cast("long")), F.lit(0).cast("long"))), 16, "0")), "").alias("hex")).collect())
-    table = bytearray(-(-bits // 8 // ROW_BYTES) * ROW_BYTES)
-    for part in rows:
-        table[part["row"] * ROW_BYTES:(part["row"] + 1) * ROW_BYTES] = bytes.fromhex(part["hex"])
-    return BloomFilter(base64.b64encode(bytes(table[:bits // 8])).decode(), bits, level)
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (63 - F.col("place") % 64).cast("int"))).alias("value")).collect())
+    table = bytearray(bits // 8)
+    for word in words:
+        table[8 * word["word"]:8 * word["word"] + 8] = word["value"].to_bytes(8, "big", signed=True)
+    return BloomFilter(base64.b64encode(bytes(table)).decode(), bits, level)
 
 
 @dataclass
