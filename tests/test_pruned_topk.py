@@ -54,3 +54,23 @@ def test_most_blocks_are_skipped_where_words_are_rare(spark, monkeypatch):
                      spark.createDataFrame(docs, "key string, features array<string>"), 3, block_docs=20)
     assert {(r["qid"], r["rank"], r["key"], r["score"]) for r in found.collect()} == plain_topk(queries, docs, 3)
     assert sum(pairs) < 0.2 * len(queries) * 100
+
+
+def test_tasks_get_a_small_part_of_the_sets(spark, monkeypatch):
+    # the sets of 3,000 documents take 24 bytes and more per word as rows
+    rng = random.Random(3)
+    words = [f"c{i}" for i in range(300)]
+    docs = [(f"d{i:04}", rng.sample(words, 70)) for i in range(3000)]
+    queries = [(i, rng.sample(words, 6)) for i in range(50)]
+    sent, score = [], retrieval._score_pairs
+
+    def measured(asked, index, *others):
+        sizes = [f"length({name})" for name, kind in index.dtypes if kind == "binary"]
+        sent.append(index.selectExpr(f"sum({' + '.join(sizes)}) as n").first()["n"])
+        return score(asked, index, *others)
+
+    monkeypatch.setattr(retrieval, "_score_pairs", measured)
+    found = set_topk(spark.createDataFrame(queries, "qid long, features array<string>"),
+                     spark.createDataFrame(docs, "key string, features array<string>"), 5)
+    assert {(r["qid"], r["rank"], r["key"], r["score"]) for r in found.collect()} == plain_topk(queries, docs, 5)
+    assert sum(sent) < 3000 * 70 * 2
