@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from ragweave.llm import language_model, repetition
-from ragweave.llm.decontamination import benchmark_matches, tile
+from ragweave.llm.decontamination import benchmark_matches, search_tiles, tile
 from ragweave.llm.language_model import CLASSES, count_windows, count_words, frequent_words, score_fluency, train_masked_model
 from ragweave.llm.near_duplicates import near_duplicates
 from ragweave.llm.packing import pack_documents
@@ -118,6 +118,31 @@ def test_repeated_words_do_not_multiply(spark):
     assert {(r["doc_id"], r["covered_words"]) for r in found} == {(0, 150), (1, 200)}
 
 
+def test_repeated_seeds_keep_their_middle_places(spark):
+    # the passage begins with words that the document repeats before and after it
+    start, rest = words(74, 5, 9000), words(75, 5, 9000)
+    docs = table(spark, [" ".join(start * 1000 + start + rest + start * 1000)])
+    items = spark.createDataFrame([(1, " ".join(start + rest))], "item_id long, text string")
+    found = benchmark_matches(docs, items).collect()
+    assert [(r["covered_words"], r["longest_tile"]) for r in found] == [(10, 10)]
+
+
+def test_both_ways_to_tiles_agree():
+    rng = random.Random(76)
+    for _ in range(300):
+        passage, document = ([rng.randrange(3) for _ in range(rng.randrange(1, n))] for n in (25, 60))
+        equal = {(p, d) for p, a in enumerate(passage) for d, b in enumerate(document) if a == b}
+        matches = []
+        for p, d in equal:
+            if (p - 1, d - 1) not in equal:
+                n = 1
+                while (p + n, d + n) in equal:
+                    n += 1
+                matches += [(p, d, n)] if n >= 3 else []
+        hashes = [np.array([7919 * w + 104729 for w in side], dtype=np.uint64) for side in (passage, document)]
+        assert search_tiles(*hashes, 3) == tile(matches, 3)
+
+
 def test_repetition_matches_plain_counts(spark):
     texts = odd_texts() + [" ".join(words(i, 200, 3 + i)) for i in range(8)]
     texts += ["a b\na b\n\n\n c\na b", " ".join(["again"] * 500), "\n".join([" ".join(words(9, 30))] * 3)]
