@@ -65,6 +65,15 @@ def test_documents_with_benchmark_passages_go(spark, tables):
     assert len(rows) == 410 and not [t for _, t in rows if t and text(999, 40) in t]
 
 
+def test_passages_amid_repeated_words_go(spark, scratch):
+    # half of the passage, begun by words that the document repeats before and after it
+    start, rest, other = text(1000, 5), text(1001, 5), text(1002, 10)
+    spark.createDataFrame([(1, f"{start} {rest} {other}")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    again = " ".join([start] * 1000)
+    docs = spark.createDataFrame([(1, f"{again} {rest} {again}"), (2, again)], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_benchmark_passages(spark, docs, scratch).collect()] == [2]
+
+
 def test_stages_take_empty_tables(spark, tables):
     docs = read_table(spark, tables, "documents").limit(0)
     for stage, _ in corpus_pipeline.STAGES[:-1]:
