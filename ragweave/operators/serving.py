@@ -235,10 +235,9 @@ def answer_grounding(log: DataFrame, chunks: DataFrame) -> DataFrame:
     """Share of each answered request's distinct response tokens that occur
     in the current chunks of the pages it cited.
 
-    The response tokens of a request meet the cited pages' tokens in a semi
-    join on (page, token); a page cited by very many requests spreads over
-    its tokens, and adaptive execution splits any (page, token) key that
-    still holds too many rows. Requests whose pages are all gone score 0.
+    Each cited page meets the request's tokens as one row, so that rows grow
+    with citations, not with citations times tokens; adaptive execution splits a
+    page cited by very many requests. Requests whose pages are all gone score 0.
     """
     answered = (one_per_key(log)
                 .filter((F.col("status_code") == 200) & F.col("response").isNotNull())
@@ -247,12 +246,13 @@ def answer_grounding(log: DataFrame, chunks: DataFrame) -> DataFrame:
              .select("request_id", "doc_uri"))
     page_tokens = (chunks.select(F.col("source").alias("doc_uri"),
                                  F.explode(token_set(F.col("page_content"))).alias("token"))
-                   .filter(F.col("doc_uri").isNotNull()).distinct())
-    grounded = (answered.select("request_id", F.explode("_t").alias("token"))
-                .join(pages, "request_id")
-                .join(page_tokens, ["doc_uri", "token"], "left_semi")
-                .select("request_id", "token").distinct()
-                .groupBy("request_id").agg(F.count(F.lit(1)).alias("n_grounded")))
+                   .filter(F.col("doc_uri").isNotNull())
+                   .groupBy("doc_uri").agg(F.collect_set("token").alias("_p")))
+    grounded = (answered.select("request_id", "_t").join(pages, "request_id")
+                .join(page_tokens, "doc_uri")
+                .select("request_id", F.array_intersect("_t", "_p").alias("_g"))
+                .groupBy("request_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("_g"))))
+                                           .cast("bigint").alias("n_grounded")))
     return (answered.join(grounded, "request_id", "left")
             .select("request_id", "program_id", F.size("_t").alias("n_tokens"),
                     F.coalesce("n_grounded", F.lit(0)).alias("n_grounded"))

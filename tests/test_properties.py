@@ -8,6 +8,7 @@ from ragweave.operators import corpus as K
 from ragweave.operators import generation as GN
 from ragweave.operators import index as IX
 from ragweave.operators import retrieval as R
+from ragweave.operators import serving
 from ragweave.operators import tuning as TU
 from ragweave.plans import index as PI
 from ragweave.sources import files as FS
@@ -237,3 +238,14 @@ def test_summary_and_comparison_equal_plain_counts(spark):
     assert c.baseline_pass_rate == sum(base.values()) / len(cases)
     assert c.candidate_pass_rate == sum(cand.values()) / len(cases)
     assert abs(c.delta - (c.candidate_pass_rate - c.baseline_pass_rate)) < 1e-12
+
+
+def test_grounding_rows_do_not_grow_with_answer_tokens(spark):
+    # answers and pages made up for the test
+    cited = "retrieved array<struct<rank:int,doc_uri:string>>"
+    log = spark.createDataFrame([("r1", None, 1, 200, "alpha beta gamma", [(1, "a"), (2, "b"), (3, "gone")]), ("r2", None, 1, 200, "", [(1, "a")]),
+                                 ("r3", None, 2, 200, "alpha", [])], f"request_id string, ts timestamp, program_id long, status_code int, response string, {cited}")
+    chunks = spark.createDataFrame([("a", "Alpha alpha"), ("a", "delta"), ("b", "beta alpha"), (None, "gamma"), ("b", None)], "source string, page_content string")
+    found = serving.answer_grounding(log, chunks)
+    assert {tuple(r)[:4] for r in found.collect()} == {("r1", 1, 3, 2), ("r2", 1, 0, 0), ("r3", 2, 1, 0)}
+    assert "explode(_t" not in found._jdf.queryExecution().optimizedPlan().toString()
