@@ -88,3 +88,19 @@ def test_documents_are_computed_once(spark):
     queries = spark.createDataFrame([(1, ["c1", "c2"])], "qid long, features array<string>")
     assert set_topk(queries, docs.mapInArrow(watched, docs.schema), 4).count() == 4
     assert seen.value == 200
+
+
+def test_only_found_documents_are_joined(spark, monkeypatch):
+    joined, find = [], retrieval._found_documents
+
+    def counted(*args):
+        joined.append(find(*args).count())
+        return find(*args)
+
+    monkeypatch.setattr(retrieval, "_found_documents", counted)
+    docs = documents(5, 300, True)
+    queries = [(1, docs[7][1]), (2, docs[200][1])]
+    found = set_topk(spark.createDataFrame(queries, "qid long, features array<string>"),
+                     spark.createDataFrame(docs, "key string, features array<string>").repartition(3), 4, block_docs=50)
+    assert {(r["qid"], r["rank"], r["key"], r["score"]) for r in found.collect()} == plain_topk(queries, docs, 4)
+    assert joined == [len({key for _, _, key, _ in plain_topk(queries, docs, 4)})]
