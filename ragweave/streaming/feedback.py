@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ragweave.operators.common import seconds_between
 from ragweave.operators.feedback import FEEDBACK_COLS
+from ragweave.session import stored
 from ragweave.streaming.common import read_batches, run_available, write_batch
 
 ROW = ("struct<feedback_id:bigint, reviewer_id:bigint, ts:timestamp, rating:string, comment:string, "
@@ -37,12 +38,14 @@ def upsert_feedback(stream: DataFrame, logged_ids: DataFrame, out: str) -> DataF
     """Keep the latest feedback per logged request as feedback streams in;
     feedback for unknown requests goes to the quarantine, once per id."""
     spark = stream.sparkSession
+    logged = logged_ids.select("request_id").distinct().withColumn("_logged", F.lit(True))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(logged_ids, "request_id", "left_semi")
-        write_batch(batch.join(logged_ids, "request_id", "left_anti").dropDuplicates(["feedback_id"]),
+        # the log is far larger than a batch, so it is read and shuffled once for both outputs
+        marked = stored(batch.join(logged, "request_id", "left"), "upsert_feedback")
+        write_batch(marked.where("_logged is null").drop("_logged").dropDuplicates(["feedback_id"]),
                     f"{out}/quarantine", batch_id)
-        write_batch(feedback_partials(known), f"{out}/state", batch_id)
+        write_batch(feedback_partials(marked.where("_logged")), f"{out}/state", batch_id)
 
     run_available(stream, f"{out}/_checkpoint", handle)
     return merge_feedback(read_batches(spark, f"{out}/state", STATE_SCHEMA).drop("batch"))
